@@ -8,10 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strata import schemas, settings
 from strata.plans import crosswalk as crosswalk_plans
-from strata.plans import reports
+from strata.plans import medallion, reports, staging, storage
+from strata.plans import raw as raw_plans
 from strata.plans.inputs import Inputs
+from strata.sinks.files import write_json_map
 from strata.sources import extracts
+from strata.sources.files import read_json_map
 
 
 def _in(spark: SparkSession, root: str) -> Inputs:
@@ -182,3 +186,91 @@ def profile_shape(spark: SparkSession, root: str) -> DataFrame:
             "delivery_banks": i.delivery,
         }
     )
+
+
+# ---------------------------------------------------------------- stored layers
+
+def ingest_raw_banks(spark: SparkSession, root: str) -> DataFrame:
+    """Store the registry extract unchanged as the raw banks table and
+    Parquet dataset (replacing both), read with a declared all-string schema."""
+    declared = spark.read.schema(schemas.all_strings(schemas.BANK_COLUMNS)).parquet(
+        extracts.extract_path(root, extracts.BANK_REGISTRY)
+    )
+    return storage.store(raw_plans.raw_banks(declared), "raw", "banks", parquet_files="auto")
+
+
+def build_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    """Build the id -> official name crosswalk, save it as JSON lines and
+    return it as read back from the saved file."""
+    path = settings.storage_path(spark, "lake", "raw", "crosswalk_json")
+    write_json_map(_in(spark, root).crosswalk, path)
+    return read_json_map(spark, path, lines=True)
+
+
+def trusted_banks(spark: SparkSession, root: str) -> DataFrame:
+    """Clean the registry and replace the trusted banks table and dataset."""
+    return storage.store(_in(spark, root).banks, "trusted", "banks", parquet_files="auto")
+
+
+def medallion_load(spark: SparkSession, root: str) -> DataFrame:
+    """Run raw, trusted and delivery layers end to end; one row per table."""
+    return medallion.run_medallion(spark, root)
+
+
+def medallion_restart(spark: SparkSession, root: str, stop_after: int = 5) -> DataFrame:
+    """Stop a medallion load part way, run it again, and count the tables."""
+    return medallion.restart_medallion(spark, root, stop_after=stop_after)
+
+
+def staging_banks(spark: SparkSession, root: str) -> DataFrame:
+    """Typed staging load of the registry, appended to the staging table;
+    returns this run's rows."""
+    i = _in(spark, root)
+    stored = staging.append_staged(staging.stage_banks(i.raw_banks), "stg_bancos", staging.new_load_id())
+    return stored.select(*schemas.BANK_COLUMNS)
+
+
+def staging_employers(spark: SparkSession, root: str) -> DataFrame:
+    """Both employer files typed and appended into 24 columns (not stored)."""
+    i = _in(spark, root)
+    return staging.stage_employers(i.raw_employers, i.extract(extracts.EMPLOYER_RATINGS_ALT)).drop("source")
+
+
+def staging_complaints(spark: SparkSession, root: str) -> DataFrame:
+    """The complaint files typed (not stored)."""
+    return staging.stage_complaints(_in(spark, root).raw_complaints)
+
+
+def enriched_complaints(spark: SparkSession, root: str) -> DataFrame:
+    """One row per complaint with bank name, segment and ratings by id (not stored)."""
+    i = _in(spark, root)
+    return staging.enrich_complaints(
+        staging.stage_complaints(i.raw_complaints),
+        staging.stage_banks(i.raw_banks),
+        staging.stage_employers(i.raw_employers, i.extract(extracts.EMPLOYER_RATINGS_ALT)),
+    )
+
+
+def staging_load(spark: SparkSession, root: str) -> DataFrame:
+    """The typed staging flow: append the three staging tables, read this
+    run's rows back, append the enriched complaints; one row per table with
+    the rows this run appended. A failing step stops the flow."""
+    i = _in(spark, root)
+    load_id = staging.new_load_id()
+    banks = staging.append_staged(staging.stage_banks(i.raw_banks), "stg_bancos", load_id)
+    employers = staging.append_staged(
+        staging.stage_employers(i.raw_employers, i.extract(extracts.EMPLOYER_RATINGS_ALT)), "stg_empregados", load_id
+    )
+    complaints = staging.append_staged(staging.stage_complaints(i.raw_complaints), "stg_reclamacoes", load_id)
+    final = staging.append_staged(
+        staging.enrich_complaints(complaints, banks, employers), "tb_final_bancos_reclamacoes", load_id
+    )
+    return staging.staging_counts(
+        spark,
+        [
+            ("stg_bancos", banks),
+            ("stg_empregados", employers),
+            ("stg_reclamacoes", complaints),
+            ("tb_final_bancos_reclamacoes", final),
+        ],
+    )

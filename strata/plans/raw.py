@@ -77,3 +77,6 @@ def read_complaint_files(spark: SparkSession, paths, glob: str | None = "*.csv",
 def complaint_data_columns(df: DataFrame) -> DataFrame:
     """The fourteen data columns of a complaint table, in file order."""
     return project(df, schemas.COMPLAINT_COLUMNS)
+
+
+INGEST_RAW_BANKS_SQL = "SELECT CAST(Segmento AS VARCHAR) AS Segmento, CAST(CNPJ AS VARCHAR) AS CNPJ, CAST(Nome AS VARCHAR) AS Nome FROM bank_registry"

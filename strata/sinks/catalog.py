@@ -17,7 +17,7 @@ def ensure_schema(spark: SparkSession, schema: str) -> None:
 
 
 def table_location(spark: SparkSession, schema: str, table: str) -> str:
-    return settings.storage_path(spark, "warehouse", schema, table)
+    return settings.storage_path(spark, "tables", schema, table)
 
 
 def ensure_table(spark: SparkSession, schema: str, table: str, ddl: str) -> None:
