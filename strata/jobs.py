@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata import schemas, settings
 from strata.plans import crosswalk as crosswalk_plans
-from strata.plans import medallion, reports, staging, storage
+from strata.plans import matching, medallion, reports, resolution, staging, storage
 from strata.plans import raw as raw_plans
 from strata.plans.inputs import Inputs
 from strata.sinks.files import write_json_map
@@ -274,3 +274,38 @@ def staging_load(spark: SparkSession, root: str) -> DataFrame:
             ("tb_final_bancos_reclamacoes", final),
         ],
     )
+
+
+# ---------------------------------------------------------------- approximate, graph, matching
+
+def approx_distinct_institutions_per_quarter(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_institutions_per_quarter(_in(spark, root).complaints)
+
+
+def approx_index_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_index_percentiles(_in(spark, root).complaints)
+
+
+def approx_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    return reports.heavy_hitters(_in(spark, root).complaints)
+
+
+def name_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    i = _in(spark, root)
+    return resolution.resolve_entities(i.banks, i.crosswalk, i.complaints, i.extract(extracts.EMPLOYER_RATINGS_ALT))
+
+
+def employer_bank_match_candidates(spark: SparkSession, root: str) -> DataFrame:
+    i = _in(spark, root)
+    return matching.match_candidates(i.employers, i.banks)
+
+
+def fuzzy_employer_bank_match(spark: SparkSession, root: str) -> DataFrame:
+    """Recompute each employer's best registry bank and match percent."""
+    i = _in(spark, root)
+    employers = i.employers.unionByName(
+        raw_plans.raw_employers(
+            i.extract(extracts.EMPLOYER_RATINGS_ALT).withColumnRenamed("CNPJ", "Segmento")
+        )
+    )
+    return matching.fuzzy_match(employers, i.banks)

@@ -613,3 +613,44 @@ SELECT (SELECT count(*) FROM bank_registry) AS bank_rows,
        (SELECT count(*) FROM bank_registry WHERE contains(Nome, '�'))
          - (SELECT count(*) FROM trusted_banks WHERE contains(Nome, '�')) AS repaired
 """)
+
+
+# ---------------------------------------------------------------- approximate
+
+def approx_institutions_per_quarter(complaints: DataFrame) -> DataFrame:
+    from strata.operators.sketches import approx_distinct_by
+
+    return approx_distinct_by(identified_single_rows(complaints), QUARTER_KEYS, schemas.C_ID, "approx_institutions")
+
+
+def approx_index_percentiles(complaints: DataFrame) -> DataFrame:
+    from strata.operators.sketches import approx_quantiles_by
+
+    return approx_quantiles_by(complaints, QUARTER_KEYS, schemas.C_INDEX, (0.5, 0.9, 0.99), ("p50", "p90", "p99"))
+
+
+def institution_item(complaints: DataFrame):
+    """The institution key of a complaint row: its id, or for rows without
+    one, its stripped name."""
+    return F.when(F.col(schemas.C_ID) == schemas.NOT_APPLICABLE, strip(schemas.C_NAME)).otherwise(F.col(schemas.C_ID))
+
+
+def heavy_hitters(complaints: DataFrame, threshold: float = 0.01) -> DataFrame:
+    from strata.operators.sketches import frequent_items
+
+    return frequent_items(complaints, institution_item(complaints), threshold, "key", "approx_share")
+
+
+HEAVY_HITTERS_SQL = _sql(f"""
+SELECT key, n / (SELECT count(*) FROM trusted_complaints) AS approx_share FROM (
+  SELECT CASE WHEN CNPJ_IF = '{schemas.NOT_APPLICABLE}' THEN {strip_sql('Instituicao_financeira')} ELSE CNPJ_IF END AS key,
+         count(*) AS n
+  FROM trusted_complaints GROUP BY 1
+) WHERE n >= 0.01 * (SELECT count(*) FROM trusted_complaints)
+""")
+EXACT_INSTITUTIONS_PER_QUARTER_SQL = _sql(
+    f"SELECT Ano, Trimestre, count(DISTINCT CNPJ_IF) AS approx_institutions FROM trusted_complaints WHERE {_SINGLE_WITH_ID} GROUP BY ALL"
+)
+INDEX_VALUES_PER_QUARTER_SQL = _sql(
+    "SELECT Ano, Trimestre, list(CAST(Indice AS DOUBLE) ORDER BY Indice) AS v FROM trusted_complaints WHERE Indice IS NOT NULL GROUP BY ALL"
+)
