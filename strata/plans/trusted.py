@@ -35,7 +35,7 @@ def clean_employers(raw: DataFrame, denylist=schemas.EMPLOYER_DENYLIST) -> DataF
     return kept.withColumn("employer_founded", fill_missing("employer_founded", schemas.NOT_REPORTED))
 
 
-def clean_complaints(raw: DataFrame, pad_id: bool = True) -> DataFrame:
+def clean_complaints(raw: DataFrame, pad_id: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean complaint rows; none is dropped.
 
     * the institution id is stripped and zero-padded to 8 (``pad_id``), and a
@@ -44,7 +44,8 @@ def clean_complaints(raw: DataFrame, pad_id: bool = True) -> DataFrame:
     * the index is parsed from ``1.234,56`` into ``decimal(18,2)``; junk
       such as ``n/d`` or ``NaN`` becomes null.
 
-    Columns: the fourteen data columns, then ``indice_disponivel``.
+    Columns: the fourteen data columns, then ``indice_disponivel``, then
+    any ``keep`` columns (such as the file lineage).
     """
     df = drop_ghost_columns(repair_headers(raw, schemas.HEADER_REPAIRS))
     key = pad_key(schemas.C_ID) if pad_id else F.col(schemas.C_ID)
@@ -55,4 +56,4 @@ def clean_complaints(raw: DataFrame, pad_id: bool = True) -> DataFrame:
             schemas.C_AVAILABLE: is_present(schemas.C_INDEX),
         }
     )
-    return project(cleaned, [*schemas.COMPLAINT_COLUMNS, schemas.C_AVAILABLE])
+    return project(cleaned, [*schemas.COMPLAINT_COLUMNS, schemas.C_AVAILABLE, *keep])
