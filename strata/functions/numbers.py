@@ -22,27 +22,31 @@ PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 INDEX_TYPE = T.DecimalType(18, 2)
 
 
-def parse_number(c, dtype=INDEX_TYPE, on_error: str = "null", pattern: str = LOCALE_NUMBER) -> Column:
-    """Parse text like ``1.234,56`` (dot groups, decimal comma) into ``dtype``.
-
-    Surrounding white space is ignored; blank is null. Text that does not
-    look like such a number is null, or fails the job with ``on_error="fail"``.
-    """
-    text = F.nullif(strip(c), F.lit(""))
-    canonical = F.translate(F.replace(text, F.lit("."), F.lit("")), ",", ".")
-    value = canonical.try_cast(dtype)
-    valid = text.rlike(pattern)
+def _checked(text: Column, valid: Column, value: Column, dtype, on_error: str) -> Column:
+    """``value`` where the text is valid; otherwise null, or a failed job
+    with ``on_error="fail"`` (null and blank text are always null)."""
     if on_error == "null":
         return F.when(valid, value)
     if on_error == "fail":
         return (
-            F.when(text.isNull(), F.lit(None).cast(dtype))
-            .when(valid, value)
+            F.when(valid, value)
+            .when(text.isNull() | (text == F.lit("")), F.lit(None).cast(dtype))
             .otherwise(F.raise_error(F.concat(F.lit("not a valid number: "), text)).cast(dtype))
         )
     raise ValueError(f"on_error must be 'null' or 'fail', not {on_error!r}")
 
 
+def parse_number(c, dtype=INDEX_TYPE, on_error: str = "null", pattern: str = LOCALE_NUMBER) -> Column:
+    """Parse text like ``1.234,56`` (dot groups, decimal comma) into ``dtype``.
+
+    Surrounding white space is ignored; blank is null. Text that does not
+    look like such a number is null, or fails the job with ``on_error="fail"``.
+    """
+    text = strip(c)
+    canonical = F.translate(F.replace(text, F.lit("."), F.lit("")), ",", ".")
+    return _checked(text, text.rlike(pattern), canonical.try_cast(dtype), dtype, on_error)
+
+
 def to_number(c, dtype=T.DoubleType(), on_error: str = "null", pattern: str | None = None) -> Column:
     """Convert plain text (``"12"``, ``"3.8"``) to a number of ``dtype``.
 
@@ -54,18 +58,8 @@ def to_number(c, dtype=T.DoubleType(), on_error: str = "null", pattern: str | No
     if pattern is None:
         integral = isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
         pattern = r"^-?[0-9]+$" if integral else PLAIN_DECIMAL
-    text = F.nullif(strip(c), F.lit(""))
-    value = text.try_cast(dtype)
-    valid = text.rlike(pattern) & value.isNotNull()
-    if on_error == "null":
-        return F.when(valid, value)
-    if on_error == "fail":
-        return (
-            F.when(text.isNull(), F.lit(None).cast(dtype))
-            .when(valid, value)
-            .otherwise(F.raise_error(F.concat(F.lit("not a valid number: "), text)).cast(dtype))
-        )
-    raise ValueError(f"on_error must be 'null' or 'fail', not {on_error!r}")
+    text = strip(c)
+    return _checked(text, text.rlike(pattern), text.try_cast(dtype), dtype, on_error)
 
 
 def count_value(c) -> Column:

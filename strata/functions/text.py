@@ -9,11 +9,17 @@ from pyspark.sql import functions as F
 
 from strata import schemas
 
-# Unicode white space as a regex class, written so that Java's and RE2's
-# regex engines read it the same way: ASCII controls, NEL and every
-# separator (space, NBSP, thin spaces, line and paragraph separators).
+# Unicode white space: the ASCII controls TAB to CR, NEL, and every
+# separator character (space, no-break space, Ogham space mark, en quad to
+# hair space, line separator, paragraph separator, narrow no-break space,
+# medium mathematical space, ideographic space).
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x85 \xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+# The same set as a regex class, read alike by Java's and RE2's engines.
 WHITE_SPACE = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
-_EDGE_WHITE_SPACE = rf"^{WHITE_SPACE}+|{WHITE_SPACE}+$"
 
 REPLACEMENT_CHAR = "�"
 
@@ -26,9 +32,10 @@ def col_of(c) -> Column:
 def strip(c) -> Column:
     """Remove leading and trailing Unicode white space (tab, NBSP, ...).
 
-    Spark's ``trim`` removes only the ASCII space.
+    Spark's one-argument ``trim`` removes only the ASCII space; trimming a
+    given character set works on the UTF-8 bytes directly, with no regex.
     """
-    return F.regexp_replace(col_of(c), _EDGE_WHITE_SPACE, "")
+    return F.trim(col_of(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def blank_to_null(c) -> Column:

@@ -4,13 +4,16 @@ The alternating large-star / small-star algorithm (Kiveris et al.,
 "Connected Components in MapReduce and Beyond", SoCC 2014) runs as rounds
 of DataFrame joins and aggregations. Each round shrinks every component
 towards a star around its smallest node; it stops when every edge points
-at a root. Each round is checkpointed to the session's shared checkpoint
-folder, which keeps the plan short and lets a lost executor's work be
-recomputed from the last round rather than from the start.
+at a root. Each round's edges are written once to the session's shared
+checkpoint folder and read back, which keeps the plan short and lets a
+lost executor's work be redone from the last round rather than from the
+start; a round's folder is removed once the next round is stored.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,23 +64,25 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_r
     ``component`` and ``component_size``.
     """
     spark = edges.sparkSession
-    settings.checkpoint_root(spark)
-    e = _orient(edges).checkpoint()
-    for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
+    run = f"components-{uuid.uuid4().hex[:12]}"
+    edges, _ = settings.materialize(edges.select("src", "dst").distinct(), run, "edges")
+    e, path = settings.materialize(_orient(edges), run, "round-0")
+    for k in range(1, max_rounds + 1):
+        e, next_path = settings.materialize(_small_star(_large_star(e)), run, f"round-{k}")
+        settings.remove_own_folder(spark, path)
+        path = next_path
         if _is_star_forest(e):
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    labelled = e.select(F.col("v").alias("node"), F.col("u").alias("component"))
-    roots = e.select(F.col("u").alias("node"), F.col("u").alias("component"))
-    every = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
+    # Every node of an edge is now either a root (u) or points at one (v).
+    labels = e.select(F.col("v").alias("node"), F.col("u").alias("component")).unionByName(
+        e.select(F.col("u").alias("node"), F.col("u").alias("component"))
+    ).distinct()
+    alone = edges.where(F.col("src") == F.col("dst")).select(F.col("src").alias("node"))
     if nodes is not None:
-        every = every.unionByName(nodes.select("node"))
-    every = every.where(F.col("node").isNotNull()).distinct()
-    labels = labelled.unionByName(roots).distinct()
-    out = every.join(labels, "node", "left").select(
-        "node", F.coalesce(F.col("component"), F.col("node")).alias("component")
-    )
+        alone = alone.unionByName(nodes.select("node"))
+    alone = alone.where(F.col("node").isNotNull()).distinct().join(labels, "node", "left_anti")
+    out = labels.unionByName(alone.select("node", F.col("node").alias("component")))
     sizes = out.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return out.join(sizes, "component").select("node", "component", "component_size")

@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import crosswalk, delivery, raw, trusted
+from strata.operators.frames import spread
 from strata.sources import extracts
 
 
@@ -30,7 +31,7 @@ class Inputs:
 
     @cached_property
     def raw_complaints(self) -> DataFrame:
-        return raw.raw_complaints(self.extract(extracts.COMPLAINT_EXTRACTS))
+        return raw.raw_complaints(spread(self.extract(extracts.COMPLAINT_EXTRACTS)))
 
     @cached_property
     def registry_records(self) -> DataFrame:

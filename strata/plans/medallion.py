@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.plans import crosswalk, delivery, raw, trusted
+from strata.operators.frames import spread
 from strata.plans.storage import store
 from strata.sinks.catalog import ensure_schema
 from strata.sources import extracts
@@ -76,7 +77,7 @@ def run_medallion(
         "raw", "banks", parquet=False,
     )
     raw_employers = run.write(raw.raw_employers(extract(extracts.EMPLOYER_RATINGS)), "raw", "employers", parquet=False)
-    raw_complaints = run.write(raw.raw_complaints(extract(extracts.COMPLAINT_EXTRACTS)), "raw", "complaints", parquet=False)
+    raw_complaints = run.write(raw.raw_complaints(spread(extract(extracts.COMPLAINT_EXTRACTS))), "raw", "complaints", parquet=False)
     raw_crosswalk = run.write(
         crosswalk.build_crosswalk(crosswalk.flatten_responses(extract(extracts.REGISTRY_PAGES))),
         "raw", "crosswalk", parquet=False,

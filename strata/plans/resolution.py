@@ -3,9 +3,9 @@ institution, grouped into connected components across the registry, the
 crosswalk, the complaints and the id-matched employer file.
 
 Nodes are ``id:<padded id>`` and ``name:<name key>``; every source row that
-carries both an id and a name links them. Edges are de-duplicated before
-the component rounds, so the complaint table contributes one edge per
-distinct (id, name), not one per row.
+carries both an id and a name links them. Edges are de-duplicated (map-side
+first) before the component rounds, so the complaint table contributes one
+edge per distinct (id, name), not one per row.
 """
 
 from __future__ import annotations
@@ -31,7 +31,6 @@ def _edges(df: DataFrame, id_col: Column, name_col: Column) -> DataFrame:
     return (
         df.select(F.concat(F.lit("id:"), id_col).alias("src"), F.concat(F.lit("name:"), entity_name_key(name_col)).alias("dst"))
         .where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-        .distinct()
     )
 
 
@@ -42,7 +41,6 @@ def entity_graph(banks: DataFrame, crosswalk: DataFrame, complaints: DataFrame,
         .unionByName(_edges(crosswalk, pad_key("CNPJ"), F.col("Nome_DePara")))
         .unionByName(_edges(identified_single_rows(complaints), F.col(schemas.C_ID), F.col(schemas.C_NAME)))
         .unionByName(_edges(employers_alt, pad_key("CNPJ"), F.col("Nome")))
-        .distinct()
     )
     lone = (
         group_rows(complaints)

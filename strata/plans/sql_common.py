@@ -9,11 +9,14 @@ from __future__ import annotations
 
 from strata import schemas
 from strata.functions.numbers import LOCALE_NUMBER, PLAIN_INTEGER
-from strata.functions.text import WHITE_SPACE
+from strata.functions.text import WHITE_SPACE_CHARS
+
+
+_WHITE_SPACE_SQL = " || ".join(f"chr({ord(ch)})" for ch in WHITE_SPACE_CHARS)
 
 
 def strip_sql(x: str) -> str:
-    return f"regexp_replace({x}, '^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g')"
+    return f"trim({x}, {_WHITE_SPACE_SQL})"
 
 
 def pad8_sql(x: str) -> str:

@@ -46,3 +46,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def checkpoint_path(spark: SparkSession, *parts: str) -> str:
     return _join(checkpoint_root(spark), *parts)
+
+
+def materialize(df, *parts: str):
+    """Write ``df`` once as Parquet under the checkpoint folder and return
+    the stored copy, cutting its lineage.
+
+    Unlike ``DataFrame.checkpoint()``, which computes an unpersisted plan
+    twice (once to count, once to save), this computes it once; the copy is
+    on shared storage, so a lost executor does not force recomputation.
+    Returns the stored frame and its path.
+    """
+    path = checkpoint_path(df.sparkSession, *parts)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path), path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
