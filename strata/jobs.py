@@ -309,3 +309,14 @@ def fuzzy_employer_bank_match(spark: SparkSession, root: str) -> DataFrame:
         )
     )
     return matching.fuzzy_match(employers, i.banks)
+
+
+def ingest_raw_employers(spark: SparkSession, root: str) -> DataFrame:
+    """Store the main employer scrape unchanged as the raw employers table."""
+    return storage.store(_in(spark, root).raw_employers, "raw", "employers", parquet_files="auto")
+
+
+def ingest_raw_complaints(spark: SparkSession, root: str) -> DataFrame:
+    """Store the quarterly complaint rows (placeholder files skipped, ghost
+    column dropped) as the raw complaints table."""
+    return storage.store(_in(spark, root).raw_complaints, "raw", "complaints", parquet_files="auto")

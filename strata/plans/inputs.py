@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import crosswalk, delivery, raw, trusted
 from strata.operators.frames import spread
+from strata import schemas
 from strata.sources import extracts
+from strata.sources.files import read_envelope
 
 
 @dataclass
@@ -64,3 +66,36 @@ class Inputs:
     @cached_property
     def delivery(self) -> DataFrame:
         return delivery.deliver_banks(self.banks, self.employers, self.complaints)
+
+
+class FileInputs(Inputs):
+    """The same inputs read from the original file formats: a tab-separated
+    registry extract, a pipe-separated employer scrape, a folder of
+    semicolon-separated Latin-1 quarterly complaint files and a folder of
+    saved registry responses (one JSON document per file)."""
+
+    def __init__(self, spark: SparkSession, banks: str, employers: str, complaints: str, responses: str):
+        super().__init__(spark, "")
+        self.paths = {"banks": banks, "employers": employers, "complaints": complaints, "responses": responses}
+
+    def extract(self, name: str) -> DataFrame:
+        raise NotImplementedError("file inputs have no extract tables")
+
+    @cached_property
+    def raw_banks(self) -> DataFrame:
+        return raw.read_bank_files(self.spark, self.paths["banks"], columns=schemas.BANK_COLUMNS)
+
+    @cached_property
+    def raw_employers(self) -> DataFrame:
+        return raw.read_employer_files(self.spark, self.paths["employers"], columns=schemas.EMPLOYER_COLUMNS)
+
+    @cached_property
+    def raw_complaints(self) -> DataFrame:
+        files = raw.read_complaint_files(self.spark, self.paths["complaints"])
+        named = files.toDF(*schemas.COMPLAINT_COLUMNS, *files.columns[len(schemas.COMPLAINT_COLUMNS):])
+        return spread(named)
+
+    @cached_property
+    def registry_records(self) -> DataFrame:
+        pages = read_envelope(self.spark, self.paths["responses"], schemas.REGISTRY_RESPONSE)
+        return crosswalk.flatten_responses(pages)

@@ -15,12 +15,10 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata import schemas
-from strata.plans import crosswalk, delivery, raw, trusted
-from strata.operators.frames import spread
+from strata.plans import delivery, trusted
+from strata.plans.inputs import Inputs
 from strata.plans.storage import store
 from strata.sinks.catalog import ensure_schema
-from strata.sources import extracts
 
 LAYERS = ("raw", "trusted", "delivery")
 
@@ -57,31 +55,30 @@ def run_medallion(
     parquet_files: int | str | None = "auto",
     stop_after: int | None = None,
 ) -> DataFrame:
-    """Run the three layers over the extracts under ``root``.
+    """Run the three layers over the extract tables under ``root``.
 
     Returns one row per stored table: layer, table_name and its row count,
     counted on the stored table. Any failure propagates, so there is no
     success report after a partial run. ``stop_after`` stops the run during
     the write that follows the first ``stop_after`` writes.
     """
+    return run_layers(spark, Inputs(spark, root), parquet_files, stop_after)
+
+
+def run_layers(
+    spark: SparkSession,
+    inputs: Inputs,
+    parquet_files: int | str | None = "auto",
+    stop_after: int | None = None,
+) -> DataFrame:
+    """Run the three layers over any inputs (extract tables or files)."""
     run = LoadRun(parquet_files=parquet_files, stop_after=stop_after)
     for layer in LAYERS:
         ensure_schema(spark, layer)
-
-    def extract(name):
-        return extracts.read_extract(spark, root, name)
-
-    banks_schema = schemas.all_strings(schemas.BANK_COLUMNS)
-    raw_banks = run.write(
-        raw.raw_banks(spark.read.schema(banks_schema).parquet(extracts.extract_path(root, extracts.BANK_REGISTRY))),
-        "raw", "banks", parquet=False,
-    )
-    raw_employers = run.write(raw.raw_employers(extract(extracts.EMPLOYER_RATINGS)), "raw", "employers", parquet=False)
-    raw_complaints = run.write(raw.raw_complaints(spread(extract(extracts.COMPLAINT_EXTRACTS))), "raw", "complaints", parquet=False)
-    raw_crosswalk = run.write(
-        crosswalk.build_crosswalk(crosswalk.flatten_responses(extract(extracts.REGISTRY_PAGES))),
-        "raw", "crosswalk", parquet=False,
-    )
+    raw_banks = run.write(inputs.raw_banks, "raw", "banks", parquet=False)
+    raw_employers = run.write(inputs.raw_employers, "raw", "employers", parquet=False)
+    raw_complaints = run.write(inputs.raw_complaints, "raw", "complaints", parquet=False)
+    raw_crosswalk = run.write(inputs.crosswalk, "raw", "crosswalk", parquet=False)
     banks = run.write(trusted.clean_banks(raw_banks, raw_crosswalk), "trusted", "banks", parquet=True)
     employers = run.write(trusted.clean_employers(raw_employers), "trusted", "employers", parquet=True)
     complaints = run.write(trusted.clean_complaints(raw_complaints), "trusted", "complaints", parquet=True)

@@ -80,3 +80,12 @@ def complaint_data_columns(df: DataFrame) -> DataFrame:
 
 
 INGEST_RAW_BANKS_SQL = "SELECT CAST(Segmento AS VARCHAR) AS Segmento, CAST(CNPJ AS VARCHAR) AS CNPJ, CAST(Nome AS VARCHAR) AS Nome FROM bank_registry"
+
+INGEST_RAW_EMPLOYERS_SQL = "SELECT " + ", ".join(schemas.EMPLOYER_COLUMNS) + " FROM employer_ratings"
+
+INGEST_RAW_COMPLAINTS_SQL = (
+    "SELECT "
+    + ", ".join(schemas.COMPLAINT_COLUMNS)
+    + ", source_file, file_modified_at AT TIME ZONE 'UTC' AS file_modified_at FROM complaint_extracts"
+    + f" WHERE source_file IS NULL OR NOT contains(source_file, '{schemas.PLACEHOLDER_MARKER}')"
+)

@@ -172,7 +172,7 @@ def _first_seen_sql() -> str:
     return with_ctes(
         f"""
 SELECT CNPJ, arg_min(source_file, (file_modified_at, source_file)) AS first_file,
-       min(file_modified_at) AS first_seen_at,
+       min(file_modified_at) AT TIME ZONE 'UTC' AS first_seen_at,
        arg_min(n, (file_modified_at, source_file)) AS first_file_rows
 FROM (
   SELECT coalesce({pad8_sql('CNPJ_IF')}, '{schemas.NOT_APPLICABLE}') AS CNPJ, source_file, file_modified_at, count(*) AS n

@@ -149,3 +149,29 @@ def test_extract_reader_prunes_columns(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     plan = read_extract(spark, root, "complaint_extracts").select("Ano").where("Ano = '2020'")._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<Ano:string>" in plan and "PushedFilters: [IsNotNull(Ano), EqualTo(Ano,2020)]" in plan
+
+
+def test_medallion_from_original_file_formats(spark, folder):
+    from strata.plans.inputs import FileInputs
+    from strata.plans.medallion import run_layers
+
+    # Made-up extracts in the original formats.
+    write_bytes(f"{folder}/bancos.tsv", "Segmento\tCNPJ\tNome\nS1\t42\tBANCO A�O - PRUDENCIAL\nS2\t\tBANCO SEM ID\n".encode())
+    header = "|".join(schemas.EMPLOYER_COLUMNS).replace("employer_website", "employer-website")
+    row = ["Banco Aco", "10", "1", "1", "1", "w", "h", "1990.0", "i", "r", "u", "3.8", "4", "4", "4", "4", "4", "4", "70.0", "80.0", "S1", " BANCO AÇO ", "90"]
+    write_bytes(f"{folder}/emp.csv", (header + "\r\n" + "|".join(row) + "\r\n").encode())
+    cheader = "Ano;Trimestre;Categoria;Tipo;CNPJ IF;Institui\xe7\xe3o financeira;\xcdndice;a;b;c;Quantidade total de reclama\xe7\xf5es;d;e;f;"
+    lines = ["2021;1\xba;X;Banco/financeira;42;BANCO A\xc7O;1,50;1;1;1;3;1;1;1;", "2021;1\xba;X;Conglomerado; ;BANCO A\xc7O (conglomerado);2,00;1;1;1;7;1;1;1;"]
+    write_bytes(f"{folder}/rec/2021_tri_01.csv", (cheader + "\r\n" + "\r\n".join(lines) + "\r\n").encode("latin-1"))
+    write_bytes(f"{folder}/rec/2021_tri_02_nao_ha_dados.csv", (cheader + "\r\n").encode("latin-1"))
+    write_bytes(f"{folder}/pages/p1.json", '{"page_id": 1, "value": [{"codigoCNPJ8": "00000042", "nomeEntidadeInteresse": "BANCO AÇO - PRUDENCIAL"}]}'.encode())
+    inputs = FileInputs(spark, f"{folder}/bancos.tsv", f"{folder}/emp.csv", f"{folder}/rec", f"{folder}/pages")
+    counts = {(r["layer"], r["table_name"]): r["row_count"] for r in run_layers(spark, inputs, parquet_files=1).collect()}
+    assert counts == {
+        ("raw", "banks"): 2, ("raw", "employers"): 1, ("raw", "complaints"): 2, ("raw", "crosswalk"): 1,
+        ("trusted", "banks"): 2, ("trusted", "employers"): 1, ("trusted", "complaints"): 2, ("delivery", "banks"): 2,
+    }
+    d = {r["CNPJ"]: r for r in spark.table("delivery.banks").collect()}
+    assert d["00000042"]["Nome"] == "BANCO AÇO - PRUDENCIAL" and d["00000042"]["Geral"] == "3.8"
+    assert d["00000042"]["total_reclamacoes"] == 3.0 and d["00000042"]["indice_medio"] == 1.5
+    assert d[None]["total_reclamacoes"] is None
