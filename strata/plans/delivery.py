@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.functions.text import bank_name_key, group_name_key, strip
-from strata.operators.aggregates import summarize
+from strata.functions.numbers import count_value
+from strata.operators.aggregates import mean_of
 from strata.operators.frames import project
 from strata.operators.joins import join_on_name, join_with_fallback
 from strata.plans.sql_common import (
@@ -37,18 +38,45 @@ def group_rows(complaints: DataFrame) -> DataFrame:
     return complaints.filter(F.col(schemas.C_TYPE) == F.lit(schemas.TYPE_GROUP))
 
 
+def complaint_rollups(complaints: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Metrics of single-institution rows per padded id and of banking-group
+    rows per group name, from one aggregation over one scan.
+
+    Rows are keyed by their type and either their id or their group name;
+    ``by_type`` then splits the result on ``__kind``, an aggregate output
+    (not a grouping key), so the split is not pushed below the aggregation:
+    both splits keep the same plan under the exchange, which Spark computes
+    once and reuses.
+    """
+    kinds = complaints.filter(F.col(schemas.C_TYPE).isin(schemas.TYPE_SINGLE, schemas.TYPE_GROUP))
+    key = F.when(F.col(schemas.C_TYPE) == schemas.TYPE_SINGLE, F.col(schemas.C_ID)).otherwise(
+        group_name_key(schemas.C_NAME)
+    )
+    kind = F.when(F.col(schemas.C_TYPE) == schemas.TYPE_SINGLE, F.lit(1)).otherwise(F.lit(2))
+    return kinds.groupBy(key.alias("__key"), F.col(schemas.C_TYPE), *[F.col(k) for k in extra_keys]).agg(
+        F.max(kind).alias("__kind"),
+        F.sum(count_value(schemas.C_TOTAL)).alias("total_reclamacoes"),
+        mean_of(schemas.C_INDEX).alias("indice_medio"),
+        F.count(F.col(schemas.C_QUARTER)).alias("trimestres_com_reclamacao"),
+    ).drop(schemas.C_TYPE)
+
+
+def by_type(rollups: DataFrame, kind: str, key_name: str) -> DataFrame:
+    """One type's share of ``complaint_rollups``, keyed as ``key_name``."""
+    code = 1 if kind == schemas.TYPE_SINGLE else 2
+    return rollups.where(F.col("__kind") == code).drop("__kind").withColumnRenamed("__key", key_name)
+
+
 def complaints_by_institution(complaints: DataFrame) -> DataFrame:
     """Metrics of single-institution rows per padded id (``NAO_SE_APLICA``
     included), as CNPJ."""
-    return summarize(single_rows(complaints), schemas.C_ID, schemas.C_TOTAL, schemas.C_INDEX, schemas.C_QUARTER, key_name="CNPJ")
+    return by_type(complaint_rollups(complaints), schemas.TYPE_SINGLE, "CNPJ")
 
 
 def complaints_by_group(complaints: DataFrame) -> DataFrame:
     """Metrics of banking-group rows per group name stripped of its tag, as
     nome_join (a null name is its own group)."""
-    return summarize(
-        group_rows(complaints), group_name_key(schemas.C_NAME), schemas.C_TOTAL, schemas.C_INDEX, schemas.C_QUARTER, key_name="nome_join"
-    )
+    return by_type(complaint_rollups(complaints), schemas.TYPE_GROUP, "nome_join")
 
 
 def deliver_banks(banks: DataFrame, employers: DataFrame, complaints: DataFrame) -> DataFrame:
@@ -67,8 +95,9 @@ def deliver_banks(banks: DataFrame, employers: DataFrame, complaints: DataFrame)
         columns=schemas.DELIVERY_RATING_COLUMNS,
         key_name="nome_join",
     )
-    by_id = complaints_by_institution(complaints)
-    by_group = complaints_by_group(complaints)
+    rollups = complaint_rollups(complaints)
+    by_id = by_type(rollups, schemas.TYPE_SINGLE, "CNPJ")
+    by_group = by_type(rollups, schemas.TYPE_GROUP, "nome_join")
     out = join_with_fallback(rated, by_id, "CNPJ", by_group, "nome_join", schemas.METRIC_COLUMNS)
     return project(out, schemas.DELIVERY_COLUMNS)
 

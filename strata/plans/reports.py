@@ -20,7 +20,7 @@ from strata.operators.aggregates import group_counts, mean_of
 from strata.operators.frames import common_keys, matches, preview
 from strata.operators.joins import unmatched
 from strata.operators.quality import key_coverage, match_rate, null_profile, probe_names, repair_audit, shape
-from strata.plans.delivery import DELIVERY_CTES, group_rows, single_rows
+from strata.plans.delivery import DELIVERY_CTES, by_type, complaint_rollups, single_rows
 from strata.plans.sql_common import (
     bank_key_sql,
     count_value_sql,
@@ -173,16 +173,10 @@ def delivery_by_quarter(banks: DataFrame, complaints: DataFrame) -> DataFrame:
     banks and then attached to every bank row with a null-safe join, so
     repeated bank rows repeat and no row id is needed.
     """
-    def metrics(df, key, key_name):
-        dated = df.where(F.col(schemas.C_YEAR).isNotNull() & F.col(schemas.C_QUARTER).isNotNull())
-        return dated.groupBy(key.alias(key_name), schemas.C_YEAR, schemas.C_QUARTER).agg(
-            F.sum(count_value(schemas.C_TOTAL)).alias("total_reclamacoes"),
-            mean_of(schemas.C_INDEX).alias("indice_medio"),
-            F.count(schemas.C_QUARTER).alias("trimestres_com_reclamacao"),
-        )
-
-    by_id = metrics(single_rows(complaints), F.col(schemas.C_ID), "CNPJ")
-    by_group = metrics(group_rows(complaints), group_name_key(schemas.C_NAME), "nome_join")
+    dated = complaints.where(F.col(schemas.C_YEAR).isNotNull() & F.col(schemas.C_QUARTER).isNotNull())
+    rollups = complaint_rollups(dated, extra_keys=QUARTER_KEYS)
+    by_id = by_type(rollups, schemas.TYPE_SINGLE, "CNPJ")
+    by_group = by_type(rollups, schemas.TYPE_GROUP, "nome_join")
     keyed = banks.withColumn("nome_join", bank_name_key("Nome"))
     pairs = keyed.select("CNPJ", "nome_join").distinct()
     q_cols = [schemas.C_YEAR, schemas.C_QUARTER]
