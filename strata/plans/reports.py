@@ -237,12 +237,15 @@ def repeated_bank_ids(banks: DataFrame) -> DataFrame:
 def group_member_banks(by_group: DataFrame, banks: DataFrame) -> DataFrame:
     """Registry banks whose name key equals each complaint group's name.
 
-    Banks are rolled up per name key first, so the join is one row per key.
+    Banks are first narrowed to names that are group names (a semi join),
+    then rolled up per name, so the final join is one row per key and no
+    id list is built for names that no group carries.
     """
-    members = banks.groupBy(bank_name_key("Nome").alias("nome_join")).agg(
+    groups = by_group.where(F.col("nome_join").isNotNull())
+    keyed = banks.withColumn("nome_join", bank_name_key("Nome")).join(groups.select("nome_join"), "nome_join", "left_semi")
+    members = keyed.groupBy("nome_join").agg(
         F.count(F.lit(1)).alias("bank_rows"), F.array_sort(F.collect_set("CNPJ")).alias("cnpjs")
     )
-    groups = by_group.where(F.col("nome_join").isNotNull())
     out = groups.join(members, "nome_join", "left")
     return out.select(
         "nome_join",
@@ -293,19 +296,25 @@ def count_where_flags(raw_banks: DataFrame, complaints: DataFrame) -> DataFrame:
 
 def count_distinct_ids(complaints: DataFrame, crosswalk: DataFrame, pages: DataFrame) -> DataFrame:
     """Exact distinct id counts of complaints and crosswalk, and the number
-    of registry records, from one aggregation over tagged rows."""
+    of registry records.
+
+    Ids of both tables are tagged and de-duplicated in one shuffle (combined
+    map-side), then counted per tag; pages contribute their array lengths.
+    """
     c = complaints.where(F.col(schemas.C_ID) != schemas.NOT_APPLICABLE).select(
-        F.lit("c").alias("kind"), F.col(schemas.C_ID).alias("key"), F.lit(None).cast("long").alias("n")
+        F.lit("c").alias("kind"), F.col(schemas.C_ID).alias("key")
+    )
+    x = crosswalk.select(F.lit("x").alias("kind"), F.col("CNPJ").alias("key"))
+    keys = c.unionByName(x).where(F.col("key").isNotNull()).distinct().select(
+        "kind", F.lit(0).cast("long").alias("n")
     )
-    x = crosswalk.select(F.lit("x").alias("kind"), F.col("CNPJ").alias("key"), F.lit(None).cast("long").alias("n"))
-    r = pages.select(
-        F.lit("r").alias("kind"), F.lit(None).cast("string").alias("key"),
-        F.when(F.col("value").isNull(), F.lit(0)).otherwise(F.size("value")).cast("long").alias("n"),
+    records = pages.select(
+        F.lit("r").alias("kind"), F.when(F.col("value").isNull(), F.lit(0)).otherwise(F.size("value")).cast("long").alias("n")
     )
     kind = F.col("kind")
-    return c.unionByName(x).unionByName(r).agg(
-        F.count_distinct(F.when(kind == "c", F.col("key"))).alias("complaint_ids"),
-        F.count_distinct(F.when(kind == "x", F.col("key"))).alias("crosswalk_ids"),
+    return keys.unionByName(records).agg(
+        F.count_if(kind == "c").alias("complaint_ids"),
+        F.count_if(kind == "x").alias("crosswalk_ids"),
         F.coalesce(F.sum(F.when(kind == "r", F.col("n"))), F.lit(0)).cast("long").alias("registry_records"),
     )
 
