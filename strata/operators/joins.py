@@ -86,35 +86,53 @@ def join_with_fallback(
     return out.withColumns({m: prefer(m, m + suffix) for m in metrics}).drop(*[m + suffix for m in metrics])
 
 
+def last_rows(
+    dim: DataFrame,
+    key: Column,
+    values: Mapping[str, str],
+    order_by: Sequence[Column] | None = None,
+    key_name: str = "__k",
+) -> DataFrame:
+    """One row per non-null key of a dimension: the last by ``order_by``.
+
+    ``values`` maps dimension columns to output names. Rows tied on
+    ``order_by`` (or all rows, without one) are ordered by their values, so
+    the choice is deterministic and the same on every recomputation. It is
+    an aggregate (``max_by``), combined map-side, so a repeated key costs
+    one partial row per task.
+    """
+    payload = F.struct(*[F.col(q(src)).alias(dst) for src, dst in values.items()])
+    order = F.struct(*(order_by or []), payload)
+    picked = dim.where(key.isNotNull()).select(key.alias(key_name), payload.alias("__v"), order.alias("__o"))
+    last = picked.groupBy(key_name).agg(F.max_by("__v", "__o").alias("__v"))
+    return last.select(key_name, *[F.col(f"__v.{q(dst)}").alias(dst) for dst in values.values()])
+
+
 def lookup(
     df: DataFrame,
     dim: DataFrame,
-    on: tuple[Column, Column] | str,
+    on: tuple[str, Column] | str,
     values: Mapping[str, str],
     order_by: Sequence[Column] | None = None,
     defaults: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Attach values from at most one dimension row per key.
 
-    ``on`` is a shared column name or a pair (row key, dimension key).
-    ``values`` maps dimension columns to output names. When a key repeats in
-    the dimension, the last row by ``order_by`` wins, so the input row count
-    is preserved. Null keys match nothing; unmatched rows get ``defaults``.
+    ``on`` is a shared column name, or a pair (row column name, dimension
+    key expression). ``values`` maps dimension columns to output names.
+    When a key repeats in the dimension, the last row by ``order_by`` wins,
+    so the input row count is preserved. Null keys match nothing; unmatched
+    rows get ``defaults``.
     """
     if isinstance(on, str):
-        row_key, dim_key = F.col(q(on)), F.col(q(on))
+        row_col, dim_key = on, F.col(q(on))
     else:
-        row_key, dim_key = on
-    payload = F.struct(*[F.col(q(src)).alias(dst) for src, dst in values.items()])
-    picked = dim.where(dim_key.isNotNull()).select(dim_key.alias("__k"), payload.alias("__v"), *(
-        [F.struct(*order_by).alias("__o")] if order_by else [F.lit(0).alias("__o")]
-    ))
-    last = picked.groupBy("__k").agg(F.max_by("__v", "__o").alias("__v"))
-    out = df.withColumn("__rk", row_key).join(last, F.col("__rk") == F.col("__k"), "left")
-    fields = {dst: F.col(f"__v.{q(dst)}") for dst in values.values()}
+        row_col, dim_key = on
+    last = last_rows(dim, dim_key, values, order_by)
+    out = df.join(last, F.col(q(row_col)) == F.col("__k"), "left").drop("__k")
     if defaults:
-        fields = {k: (F.coalesce(v, F.lit(defaults[k])) if k in defaults else v) for k, v in fields.items()}
-    return out.withColumns(fields).drop("__rk", "__k", "__v")
+        out = out.withColumns({k: F.coalesce(F.col(q(k)), F.lit(v)) for k, v in defaults.items()})
+    return out
 
 
 def unmatched(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column) -> DataFrame:
