@@ -1,7 +1,8 @@
 """Run one named job from the command line.
 
-    spark-submit -m strata delivery_banks /data/extracts --out /data/out/delivery_banks
     python -m strata --list
+    python -m strata delivery_banks /data/extracts --out /data/out/delivery_banks
+    spark-submit strata/__main__.py delivery_banks /data/extracts --out /data/out/delivery_banks
 
 Without ``--out`` the first rows are printed. The session comes from the
 environment (``spark-submit`` settings or a local default); no master is

@@ -40,10 +40,12 @@ def flatten_registry_responses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def complaints_by_institution(spark: SparkSession, root: str) -> DataFrame:
+    """Complaint metrics of single institutions per padded id."""
     return _in(spark, root).by_institution
 
 
 def complaints_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """Complaint metrics of banking groups per group name."""
     return _in(spark, root).by_group
 
 
@@ -55,128 +57,156 @@ def delivery_banks(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def period_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned complaint rows per year and quarter, in period order."""
     return reports.period_counts(_in(spark, root).complaints)
 
 
 def quarterly_totals_by_institution(spark: SparkSession, root: str) -> DataFrame:
+    """Total, mean index and rows per institution per year and quarter."""
     return reports.quarterly_totals(_in(spark, root).complaints)
 
 
 def quarter_over_quarter_change(spark: SparkSession, root: str) -> DataFrame:
+    """Each institution quarter's total and its change from the previous quarter with data."""
     return reports.quarter_over_quarter(reports.quarterly_totals(_in(spark, root).complaints))
 
 
 def top_institutions_per_quarter(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k institutions with the most complaints in each quarter, ranked."""
     return reports.top_per_quarter(reports.quarterly_totals(_in(spark, root).complaints), k)
 
 
 def segment_quarter_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Complaint totals per registry segment and quarter."""
     i = _in(spark, root)
     return reports.segment_quarter_summary(i.complaints, i.banks)
 
 
 def category_share_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Each ranking category's complaint total and share of its quarter."""
     return reports.category_share(_in(spark, root).complaints)
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Rows restating an earlier quarter inside a later quarter's file."""
     return reports.late_arrivals(_in(spark, root).raw_complaints)
 
 
 def index_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Institution quarters whose mean index exceeds three times the institution's mean."""
     return reports.index_outliers(reports.quarterly_totals(_in(spark, root).complaints))
 
 
 def delivery_banks_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Per bank and quarter, complaint metrics by id, else by banking group."""
     i = _in(spark, root)
     return reports.delivery_by_quarter(i.banks, i.complaints)
 
 
 def rating_complaint_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of overall rating and mean complaint index."""
     return reports.rating_correlation(_in(spark, root).delivery)
 
 
 def repeated_bank_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Padded ids on more than one registry row, with their names and segments."""
     return reports.repeated_bank_ids(_in(spark, root).banks)
 
 
 def group_member_banks(spark: SparkSession, root: str) -> DataFrame:
+    """Registry banks whose name equals each complaint group's name."""
     i = _in(spark, root)
     return reports.group_member_banks(i.by_group, i.banks)
 
 
 def employer_name_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Employer name keys carried by more than one employer row."""
     return reports.employer_name_duplicates(_in(spark, root).employers)
 
 
 def unrepairable_names(spark: SparkSession, root: str) -> DataFrame:
+    """Banks whose name still holds U+FFFD, with the reason."""
     i = _in(spark, root)
     return reports.unrepairable_names(i.banks, i.crosswalk)
 
 
 def registry_renames(spark: SparkSession, root: str) -> DataFrame:
+    """Registry ids whose official name changed across responses."""
     return crosswalk_plans.registry_renames(_in(spark, root).registry_records)
 
 
 def count_where_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of data-quality conditions over banks and complaints, in one pass."""
     i = _in(spark, root)
     return reports.count_where_flags(i.raw_banks, i.complaints)
 
 
 def count_distinct_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Exact distinct ids of complaints and crosswalk, and registry records."""
     i = _in(spark, root)
     return reports.count_distinct_ids(i.complaints, i.crosswalk, i.extract(extracts.REGISTRY_PAGES))
 
 
 def common_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Ids present in both the cleaned banks and the cleaned complaints."""
     i = _in(spark, root)
     return reports.common_ids(i.banks, i.complaints)
 
 
 def audit_key_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct ids in banks, in complaints and in both."""
     i = _in(spark, root)
     return reports.audit_key_coverage(i.banks, i.complaints)
 
 
 def audit_match_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Employer rows after the exact name join with banks, and how many matched."""
     i = _in(spark, root)
     return reports.audit_match_rate(i.employers, i.banks)
 
 
 def unmatched_employers(spark: SparkSession, root: str) -> DataFrame:
+    """Employer rows whose name matches no bank with an id."""
     i = _in(spark, root)
     return reports.unmatched_employers(i.employers, i.banks)
 
 
 def audit_name_probe(spark: SparkSession, root: str, terms=reports.NAME_PROBE_TERMS) -> DataFrame:
+    """How each search term is spelled and keyed in banks and complaints."""
     i = _in(spark, root)
     return reports.name_probe(i.banks, i.complaints, terms)
 
 
 def audit_enrichment(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery rows with ratings, complaints and both, totals by id, group or none."""
     i = _in(spark, root)
     return reports.enrichment_report(i.delivery, i.by_institution)
 
 
 def audit_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Bank names holding U+FFFD before and after the crosswalk repair."""
     i = _in(spark, root)
     return reports.audit_repair(i.raw_banks, i.banks)
 
 
 def search_names(spark: SparkSession, root: str, pattern: str = reports.SEARCH_PATTERN, case: bool = True) -> DataFrame:
+    """Cleaned banks whose name matches a regular expression."""
     return reports.search_banks(_in(spark, root).banks, pattern, case)
 
 
 def preview_delivery(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """The first n delivery rows under an explicit sort order."""
     return reports.preview_delivery(_in(spark, root).delivery, n)
 
 
 def profile_nulls(spark: SparkSession, root: str) -> DataFrame:
+    """Null counts of every column of each raw table."""
     i = _in(spark, root)
     return reports.profile_nulls({name: i.extract(name) for name in extracts.RAW_TABLES})
 
 
 def profile_shape(spark: SparkSession, root: str) -> DataFrame:
+    """Row count, column count and column names of the cleaned and delivery tables."""
     i = _in(spark, root)
     return reports.profile_shape(
         {
@@ -279,23 +309,28 @@ def staging_load(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- approximate, graph, matching
 
 def approx_distinct_institutions_per_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct institutions per quarter (HyperLogLog++)."""
     return reports.approx_institutions_per_quarter(_in(spark, root).complaints)
 
 
 def approx_index_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of the index per quarter."""
     return reports.approx_index_percentiles(_in(spark, root).complaints)
 
 
 def approx_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    """Institutions holding at least 1% of complaint rows, with their share."""
     return reports.heavy_hitters(_in(spark, root).complaints)
 
 
 def name_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Ids and names referring to one institution, as connected components."""
     i = _in(spark, root)
     return resolution.resolve_entities(i.banks, i.crosswalk, i.complaints, i.extract(extracts.EMPLOYER_RATINGS_ALT))
 
 
 def employer_bank_match_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Banks whose name holds every distinctive word of an employer's name."""
     i = _in(spark, root)
     return matching.match_candidates(i.employers, i.banks)
 
