@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from strata import schemas
 from strata.functions.numbers import count_value, quarter_number, to_number
-from strata.functions.text import bank_name_key, group_name_key, is_broken, strip
+from strata.functions.text import bank_name_key, is_broken, strip
 from strata.operators.aggregates import group_counts, mean_of
 from strata.operators.frames import common_keys, matches, preview
 from strata.operators.joins import unmatched
-from strata.operators.quality import key_coverage, match_rate, null_profile, probe_names, repair_audit, shape
+from strata.operators.quality import key_coverage, null_profile, probe_names, repair_audit, shape
 from strata.plans.delivery import DELIVERY_CTES, by_type, complaint_rollups, single_rows
 from strata.plans.sql_common import (
     bank_key_sql,
