@@ -353,3 +353,13 @@ def ingest_raw_complaints(spark: SparkSession, root: str) -> DataFrame:
     """Store the quarterly complaint rows (placeholder files skipped, ghost
     column dropped) as the raw complaints table."""
     return storage.store(_in(spark, root).raw_complaints, "raw", "complaints", parquet_files="auto")
+
+
+def restatement_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per institution quarter restated by later files: on-time and late totals."""
+    return reports.restatement_impact(_in(spark, root).raw_complaints)
+
+
+def segment_ratings(spark: SparkSession, root: str) -> DataFrame:
+    """Per registry segment: banks, rated banks, mean rating and mean complaint index."""
+    return reports.segment_ratings(_in(spark, root).delivery)

@@ -26,6 +26,7 @@ from strata.plans.sql_common import (
     count_value_sql,
     group_key_sql,
     mean_sql,
+    pad8_sql,
     strip_sql,
     with_ctes,
 )
@@ -657,3 +658,76 @@ EXACT_INSTITUTIONS_PER_QUARTER_SQL = _sql(
 INDEX_VALUES_PER_QUARTER_SQL = _sql(
     "SELECT Ano, Trimestre, list(CAST(Indice AS DOUBLE) ORDER BY Indice) AS v FROM trusted_complaints WHERE Indice IS NOT NULL GROUP BY ALL"
 )
+
+
+# ---------------------------------------------------------------- restatements and segments
+
+def file_quarter():
+    """Quarter number (year * 4 + quarter) a file's name says it holds."""
+    return F.regexp_extract(schemas.C_SOURCE, FILE_QUARTER, 1).try_cast("int") * 4 + F.regexp_extract(
+        schemas.C_SOURCE, FILE_QUARTER, 2
+    ).try_cast("int")
+
+
+def restatement_impact(raw: DataFrame) -> DataFrame:
+    """How restatements in later files change an institution's quarter.
+
+    Per single-institution id and quarter that later files restated: the
+    total from on-time files (file quarter not after the row's quarter),
+    the total from later files, the number of later files, and the total of
+    both. Rows are rolled up per (id, quarter, lateness) before the final
+    grouping, so a hot institution costs one partial row per task.
+    """
+    from strata.plans.trusted import clean_complaints
+
+    cleaned = identified_single_rows(clean_complaints(raw, keep=(schemas.C_SOURCE,)))
+    dated = cleaned.where(F.col(schemas.C_YEAR).isNotNull() & F.col(schemas.C_QUARTER).isNotNull())
+    late = F.coalesce(file_quarter() > period_order(), F.lit(False))
+    tagged = dated.select(
+        F.col(schemas.C_ID).alias("CNPJ"), schemas.C_YEAR, schemas.C_QUARTER, schemas.C_SOURCE,
+        late.alias("late"), count_value(schemas.C_TOTAL).alias("n"),
+    )
+    out = tagged.groupBy("CNPJ", schemas.C_YEAR, schemas.C_QUARTER).agg(
+        F.sum(F.when(~F.col("late"), F.col("n"))).alias("on_time_total"),
+        F.sum(F.when(F.col("late"), F.col("n"))).alias("late_total"),
+        F.count_distinct(F.when(F.col("late"), F.col(schemas.C_SOURCE))).alias("late_files"),
+        F.sum("n").alias("total"),
+    )
+    return out.where(F.col("late_files") > 0)
+
+
+def segment_ratings(delivery: DataFrame) -> DataFrame:
+    """Per registry segment: bank rows, rows with a rating, mean overall
+    rating and mean complaint index over the delivery table."""
+    geral = to_number("Geral", "double")
+    return delivery.groupBy("Segmento").agg(
+        F.count(F.lit(1)).alias("bank_rows"),
+        F.count(geral).alias("rated_rows"),
+        F.avg(geral).alias("mean_geral"),
+        F.avg("indice_medio").alias("mean_indice"),
+    )
+
+
+RESTATEMENT_IMPACT_SQL = _sql(f"""
+SELECT CNPJ, Ano, Trimestre,
+       sum(n) FILTER (WHERE NOT late) AS on_time_total,
+       sum(n) FILTER (WHERE late) AS late_total,
+       count(DISTINCT source_file) FILTER (WHERE late) AS late_files,
+       sum(n) AS total
+FROM (
+  SELECT coalesce({pad8_sql('CNPJ_IF')}, '{schemas.NOT_APPLICABLE}') AS CNPJ,
+         Ano, Trimestre, source_file,
+         coalesce((TRY_CAST(regexp_extract(source_file, '{FILE_QUARTER}', 1) AS INTEGER) * 4
+                   + TRY_CAST(regexp_extract(source_file, '{FILE_QUARTER}', 2) AS INTEGER))
+                  > (TRY_CAST(Ano AS INTEGER) * 4 + {_QNUM}), false) AS late,
+         {_TOTAL} AS n
+  FROM complaint_extracts
+  WHERE Tipo = '{schemas.TYPE_SINGLE}' AND Ano IS NOT NULL AND Trimestre IS NOT NULL
+    AND (source_file IS NULL OR NOT contains(source_file, '{schemas.PLACEHOLDER_MARKER}'))
+) WHERE CNPJ <> '{schemas.NOT_APPLICABLE}'
+GROUP BY ALL HAVING count(DISTINCT source_file) FILTER (WHERE late) > 0
+""")
+SEGMENT_RATINGS_SQL = _sql(f"""
+SELECT Segmento, count(*) AS bank_rows, count(g) AS rated_rows, avg(g) AS mean_geral, avg(indice_medio) AS mean_indice
+FROM (SELECT *, {_GERAL} AS g FROM delivery_banks) GROUP BY Segmento
+""")

@@ -38,6 +38,8 @@ CASES = {
     "audit_enrichment": (jobs.audit_enrichment, reports.AUDIT_ENRICHMENT_SQL),
     "audit_repair": (jobs.audit_repair, reports.AUDIT_REPAIR_SQL),
     "search_names": (jobs.search_names, reports.SEARCH_NAMES_SQL),
+    "restatement_impact": (jobs.restatement_impact, reports.RESTATEMENT_IMPACT_SQL),
+    "segment_ratings": (jobs.segment_ratings, reports.SEGMENT_RATINGS_SQL),
 }
 
 
