@@ -16,7 +16,8 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from strata import jobs
+from strata import jobs, settings
+from strata.sources import extracts
 
 
 def available() -> dict:
@@ -33,6 +34,7 @@ def main(argv=None) -> None:
     parser.add_argument("root", nargs="?", help="folder holding <table>.parquet for each extract")
     parser.add_argument("--out", help="write the result here as Parquet (replacing it)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--size-shuffles", action="store_true", help="size shuffle partitions from the input's stored bytes")
     args = parser.parse_args(argv)
     table = available()
     if args.list or not args.job:
@@ -43,6 +45,9 @@ def main(argv=None) -> None:
     if args.job not in table or not args.root:
         parser.error(f"unknown job {args.job!r} or missing root")
     spark = SparkSession.builder.appName(f"strata-{args.job}").getOrCreate()
+    if args.size_shuffles:
+        data = settings.input_bytes(spark, args.root, extracts.RAW_TABLES)
+        print(f"shuffle partitions: {settings.size_shuffles(spark, data)}")
     df = table[args.job](spark, args.root)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)

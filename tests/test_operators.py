@@ -64,3 +64,21 @@ def test_spread_only_splits_small_inputs(spark):
     assert frames.spread(small, 4).rdd.getNumPartitions() == 4
     wide = spark.range(100).repartition(6)
     assert frames.spread(wide, 4) is wide
+
+
+def test_shuffle_sizing_grows_with_input(spark):
+    import os
+
+    from strata import settings
+    from strata.sources import extracts
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+        data = settings.input_bytes(spark, root, extracts.RAW_TABLES)
+        assert data > 0
+        small = settings.size_shuffles(spark, data)
+        large = settings.size_shuffles(spark, data * 100_000)
+        assert small >= 2 * spark.sparkContext.defaultParallelism and large > small
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
