@@ -82,3 +82,16 @@ def test_shuffle_sizing_grows_with_input(spark):
         assert small >= 2 * spark.sparkContext.defaultParallelism and large > small
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_layer_views_answer_sql(spark, sf001):
+    from strata.plans.views import register_views
+
+    names = register_views(spark, sf001, prefix="v_")
+    assert "v_delivery_banks" in names
+    n_banks = spark.sql("SELECT count(*) FROM v_trusted_banks").first()[0]
+    assert n_banks == spark.read.parquet(f"{sf001}/bank_registry.parquet").count()
+    top = spark.sql(
+        "SELECT Segmento, count(*) AS n FROM v_delivery_banks GROUP BY Segmento ORDER BY n DESC LIMIT 1"
+    ).first()
+    assert top["n"] > 0
