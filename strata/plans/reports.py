@@ -171,8 +171,10 @@ def delivery_by_quarter(banks: DataFrame, complaints: DataFrame) -> DataFrame:
     from its banking group by name, column by column.
 
     The quarters are worked out once per distinct (id, name key) pair of the
-    banks and then attached to every bank row with a null-safe join, so
-    repeated bank rows repeat and no row id is needed.
+    banks: the pair's own quarters and its group's quarters meet in one
+    full outer join on the quarter, then every bank row takes its pair's
+    rows through a null-safe join, so repeated bank rows repeat and no row
+    id is needed.
     """
     dated = complaints.where(F.col(schemas.C_YEAR).isNotNull() & F.col(schemas.C_QUARTER).isNotNull())
     rollups = complaint_rollups(dated, extra_keys=QUARTER_KEYS)
@@ -181,23 +183,28 @@ def delivery_by_quarter(banks: DataFrame, complaints: DataFrame) -> DataFrame:
     keyed = banks.withColumn("nome_join", bank_name_key("Nome"))
     pairs = keyed.select("CNPJ", "nome_join").distinct()
     q_cols = [schemas.C_YEAR, schemas.C_QUARTER]
-    quarters = (
-        pairs.join(by_id.select("CNPJ", *q_cols), "CNPJ")
-        .unionByName(pairs.join(by_group.select("nome_join", *q_cols), "nome_join"))
-        .distinct()
-    )
-    g = by_group.select(
-        "nome_join", *q_cols,
-        *[F.col(m).alias(m + "__g") for m in schemas.METRIC_COLUMNS],
-    )
-    filled = quarters.join(by_id, ["CNPJ", *q_cols], "left").join(g, ["nome_join", *q_cols], "left")
-    filled = filled.select(
-        "CNPJ", "nome_join", *q_cols,
-        *[F.coalesce(F.col(m), F.col(m + "__g")).alias(m) for m in schemas.METRIC_COLUMNS],
-    ).withColumnsRenamed({"CNPJ": "__cnpj", "nome_join": "__key"})
+    own = pairs.join(by_id, "CNPJ")
+    group = pairs.join(by_group, "nome_join").select(
+        F.col("CNPJ").alias("__g_cnpj"),
+        F.col("nome_join").alias("__g_key"),
+        *[F.col(c).alias("__g_" + c) for c in q_cols],
+        *[F.col(m).alias("__g_" + m) for m in schemas.METRIC_COLUMNS],
+    )
+    same = (
+        F.col("CNPJ").eqNullSafe(F.col("__g_cnpj"))
+        & F.col("nome_join").eqNullSafe(F.col("__g_key"))
+        & (F.col(schemas.C_YEAR) == F.col("__g_" + schemas.C_YEAR))
+        & (F.col(schemas.C_QUARTER) == F.col("__g_" + schemas.C_QUARTER))
+    )
+    both = own.join(group, same, "full").select(
+        F.coalesce(F.col("CNPJ"), F.col("__g_cnpj")).alias("__cnpj"),
+        F.coalesce(F.col("nome_join"), F.col("__g_key")).alias("__key"),
+        *[F.coalesce(F.col(c), F.col("__g_" + c)).alias(c) for c in q_cols],
+        *[F.coalesce(F.col(m), F.col("__g_" + m)).alias(m) for m in schemas.METRIC_COLUMNS],
+    )
     out = keyed.join(
-        filled,
-        keyed["CNPJ"].eqNullSafe(filled["__cnpj"]) & keyed["nome_join"].eqNullSafe(filled["__key"]),
+        both,
+        keyed["CNPJ"].eqNullSafe(both["__cnpj"]) & keyed["nome_join"].eqNullSafe(both["__key"]),
     )
     return out.select("CNPJ", "Nome", *q_cols, *schemas.METRIC_COLUMNS)
 
