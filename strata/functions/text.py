@@ -111,12 +111,22 @@ def bank_name_key(c) -> Column:
     return name_key(c, remove=(schemas.PRUDENTIAL_SUFFIX,))
 
 
+def without_group_tag(c) -> Column:
+    """Remove every group tag (optional white space, then '(conglomerado)').
+
+    The regex runs only on names holding the literal tag, which a plain
+    substring test finds far more cheaply.
+    """
+    x = col_of(c)
+    return F.when(x.contains(schemas.GROUP_TAG_TEXT), F.regexp_replace(x, schemas.GROUP_TAG_PATTERN, "")).otherwise(x)
+
+
 def group_name_key(c) -> Column:
     """Complaint group name without its '(conglomerado)' tag, stripped.
 
     The tag is matched case-sensitively, so '(CONGLOMERADO)' stays.
     """
-    return name_key(c, patterns=(schemas.GROUP_TAG_PATTERN,))
+    return strip(without_group_tag(c))
 
 
 def prefer(primary, fallback) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata import schemas
-from strata.functions.text import name_key, pad_key
+from strata.functions.text import pad_key, remove_all, strip, without_group_tag
 from strata.operators.graph import connected_components
 from strata.plans.delivery import group_rows
 from strata.plans.reports import identified_single_rows
@@ -23,15 +23,19 @@ from strata.plans.reports import identified_single_rows
 def entity_name_key(c) -> Column:
     """Name without ' - PRUDENCIAL' and group tags, stripped; an empty key
     or the not-reported sentinel counts as missing."""
-    k = name_key(c, remove=(schemas.PRUDENTIAL_SUFFIX,), patterns=(schemas.GROUP_TAG_PATTERN,))
+    k = strip(without_group_tag(remove_all(c, schemas.PRUDENTIAL_SUFFIX)))
     return F.when((k != F.lit("")) & (k != F.lit(schemas.NOT_REPORTED)), k)
 
 
 def _edges(df: DataFrame, id_col: Column, name_col: Column) -> DataFrame:
-    return (
-        df.select(F.concat(F.lit("id:"), id_col).alias("src"), F.concat(F.lit("name:"), entity_name_key(name_col)).alias("dst"))
-        .where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    )
+    """Edges of one source. Raw (id, name) pairs are de-duplicated first
+    (map-side), so the key expressions run once per distinct pair rather
+    than once per row."""
+    pairs = df.select(id_col.alias("__id"), name_col.alias("__name")).distinct()
+    return pairs.select(
+        F.concat(F.lit("id:"), F.col("__id")).alias("src"),
+        F.concat(F.lit("name:"), entity_name_key("__name")).alias("dst"),
+    ).where(F.col("src").isNotNull() & F.col("dst").isNotNull())
 
 
 def entity_graph(banks: DataFrame, crosswalk: DataFrame, complaints: DataFrame, employers_alt: DataFrame):
