@@ -10,6 +10,8 @@ files out of readers' sight.
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,16 @@ from strata.plans.storage import store
 from strata.sinks.catalog import ensure_schema
 
 LAYERS = ("raw", "trusted", "delivery")
+TABLE_ORDER = (
+    ("raw", "banks"),
+    ("raw", "employers"),
+    ("raw", "complaints"),
+    ("raw", "crosswalk"),
+    ("trusted", "banks"),
+    ("trusted", "employers"),
+    ("trusted", "complaints"),
+    ("delivery", "banks"),
+)
 
 
 class StopRequested(RuntimeError):
@@ -29,23 +41,40 @@ class StopRequested(RuntimeError):
 
 @dataclass
 class LoadRun:
-    """Bookkeeping of one run: which tables were written, in order."""
+    """Bookkeeping of one run: which tables were written."""
 
     parquet_files: int | str | None = "auto"
     stop_after: int | None = None
     written: list[tuple[str, str]] = field(default_factory=list)
+    _lock: threading.Lock = field(default_factory=threading.Lock)
+    _started: int = 0
+
+    def write_all(self, specs: list[tuple[DataFrame, str, str, bool]]) -> list[DataFrame]:
+        """Write independent tables concurrently; the first failure is raised
+        once every submitted write has finished."""
+        with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+            futures = [pool.submit(self.write, *spec) for spec in specs]
+            return [f.result() for f in futures]
+
+    def ordered(self) -> list[tuple[str, str]]:
+        order = {(layer, name): i for i, (layer, name) in enumerate(TABLE_ORDER)}
+        return sorted(self.written, key=lambda t: order.get(t, len(order)))
 
     def write(self, df: DataFrame, layer: str, name: str, parquet: bool) -> DataFrame:
-        if self.stop_after is not None and len(self.written) >= self.stop_after:
+        with self._lock:
+            position = self._started
+            self._started += 1
+        if self.stop_after is not None and position >= self.stop_after:
             # Fail inside the write's own job, as a lost write would.
             df = df.where(F.raise_error(F.lit("load stopped")).isNull())
         try:
             out = store(df, layer, name, parquet_files=self.parquet_files if parquet else None)
         except Exception as exc:
-            if self.stop_after is not None and len(self.written) >= self.stop_after:
+            if self.stop_after is not None and position >= self.stop_after:
                 raise StopRequested(f"stopped before completing {layer}.{name}") from exc
             raise
-        self.written.append((layer, name))
+        with self._lock:
+            self.written.append((layer, name))
         return out
 
 
@@ -75,15 +104,25 @@ def run_layers(
     run = LoadRun(parquet_files=parquet_files, stop_after=stop_after)
     for layer in LAYERS:
         ensure_schema(spark, layer)
-    raw_banks = run.write(inputs.raw_banks, "raw", "banks", parquet=False)
-    raw_employers = run.write(inputs.raw_employers, "raw", "employers", parquet=False)
-    raw_complaints = run.write(inputs.raw_complaints, "raw", "complaints", parquet=False)
-    raw_crosswalk = run.write(inputs.crosswalk, "raw", "crosswalk", parquet=False)
-    banks = run.write(trusted.clean_banks(raw_banks, raw_crosswalk), "trusted", "banks", parquet=True)
-    employers = run.write(trusted.clean_employers(raw_employers), "trusted", "employers", parquet=True)
-    complaints = run.write(trusted.clean_complaints(raw_complaints), "trusted", "complaints", parquet=True)
+    # Tables of one layer do not depend on each other: their writes are
+    # submitted together, so small tables load while the large one does.
+    raw_banks, raw_employers, raw_complaints, raw_crosswalk = run.write_all(
+        [
+            (inputs.raw_banks, "raw", "banks", False),
+            (inputs.raw_employers, "raw", "employers", False),
+            (inputs.raw_complaints, "raw", "complaints", False),
+            (inputs.crosswalk, "raw", "crosswalk", False),
+        ]
+    )
+    banks, employers, complaints = run.write_all(
+        [
+            (trusted.clean_banks(raw_banks, raw_crosswalk), "trusted", "banks", True),
+            (trusted.clean_employers(raw_employers), "trusted", "employers", True),
+            (trusted.clean_complaints(raw_complaints), "trusted", "complaints", True),
+        ]
+    )
     run.write(delivery.deliver_banks(banks, employers, complaints), "delivery", "banks", parquet=True)
-    return stored_counts(spark, run.written)
+    return stored_counts(spark, run.ordered())
 
 
 def stored_counts(spark: SparkSession, tables: list[tuple[str, str]]) -> DataFrame:

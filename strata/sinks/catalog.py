@@ -32,12 +32,20 @@ def ensure_table(spark: SparkSession, schema: str, table: str, ddl: str) -> None
 def save_table(df: DataFrame, schema: str, table: str, mode: str = "overwrite") -> str:
     """Load a layer table, creating the schema and table if absent.
 
-    ``overwrite`` replaces the table's rows; ``append`` adds to them.
-    Columns are matched by name.
+    ``overwrite`` replaces the table's rows (and its columns, when they
+    changed); ``append`` adds rows, matching columns by name.
     """
     spark = df.sparkSession
-    ensure_table(spark, schema, table, df.schema.toDDL())
     name = f"`{schema}`.`{table}`"
+    if mode == "overwrite" and spark.catalog.tableExists(f"{schema}.{table}"):
+        current = [(f.name, f.dataType.simpleString()) for f in spark.table(name).schema]
+        wanted = [(f.name, f.dataType.simpleString()) for f in df.schema]
+        if current != wanted:
+            # A replaced table may change its columns: the definition is
+            # dropped (the table is external, so no file is removed) and
+            # recreated, and the overwrite below replaces its files.
+            spark.sql(f"DROP TABLE {name}")
+    ensure_table(spark, schema, table, df.schema.toDDL())
     columns = spark.table(name).columns
     df.select([f"`{c}`" for c in columns]).write.mode(mode).insertInto(name, overwrite=(mode == "overwrite"))
     return name
