@@ -1,5 +1,7 @@
 """Operators on rows made up for each test."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from strata.operators import aggregates, frames, quality
@@ -95,3 +97,16 @@ def test_layer_views_answer_sql(spark, sf001):
         "SELECT Segmento, count(*) AS n FROM v_delivery_banks GROUP BY Segmento ORDER BY n DESC LIMIT 1"
     ).first()
     assert top["n"] > 0
+
+
+def test_checkpoint_folder_falls_back_to_storage_and_materializes_once(spark):
+    from strata import settings
+
+    root = settings.checkpoint_root(spark)
+    assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    df = spark.range(50).withColumn("x", F.col("id") * 2)
+    stored, path = settings.materialize(df, "materialize-test", "one")
+    assert path.startswith(root) and stored.count() == 50
+    assert "InMemoryFileIndex" in stored._jdf.queryExecution().executedPlan().toString() or stored.inputFiles()
+    settings.remove_own_folder(spark, path)
+    assert not os.path.exists(path.replace("file:", ""))
