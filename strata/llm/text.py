@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 # Words remembered by one Python worker before its memo starts afresh.
 MEMO_WORDS = 1_000_000
+LONG_WORD = 100
 
 
 def utf8(column: str) -> Column:
@@ -31,16 +32,21 @@ def remainder(id_column: str, divisor: int) -> Column:
 
 
 class Memo(dict):
-    """Values of a function of one word, remembered up to a fixed count."""
+    """Values of a function of one word, remembered up to a fixed count.
+
+    Words too long to be likely to return are not kept.
+    """
 
     def __init__(self, function, limit: int = MEMO_WORDS):
         super().__init__()
         self.function, self.limit = function, limit
 
     def __missing__(self, word):
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = self.function(word)
+        value = self.function(word)
+        if len(word) <= LONG_WORD:
+            if len(self) >= self.limit:
+                self.clear()
+            self[word] = value
         return value
 
 
