@@ -51,9 +51,12 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    """True when no edge points at a node that itself points further."""
+    """True when every node that points does so once, at a node that does not
+    point further."""
     parents = e.select(F.col("v").alias("u")).distinct()
-    return e.join(parents, "u", "left_semi").isEmpty()
+    if not e.join(parents, "u", "left_semi").isEmpty():
+        return False
+    return e.groupBy("v").count().where("count > 1").isEmpty()
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None, max_rounds: int = 64) -> DataFrame:
