@@ -113,19 +113,19 @@ def train(docs: DataFrame, learn: Column, sample_rows: int = SAMPLE_ROWS, refere
     return Identifier({r["lang"]: " " + " ".join(r["words"]) + " " for r in texts.collect()})
 
 
-def identify_texts(docs: DataFrame, model: Identifier) -> DataFrame:
-    """All columns of ``docs`` with ``language`` (struct of ``lang`` and ``confidence``).
+def identify_texts(docs: DataFrame, model: Identifier, column: str = "language") -> DataFrame:
+    """All columns of ``docs`` with ``column``, a struct of ``lang`` and ``confidence``.
 
     ``und`` with confidence 0 when the text is null or holds no letter, or
     when no reference could be learned. Ties go to the first language by
-    name. A column named ``language`` in ``docs`` is replaced.
+    name. A column of that name in ``docs`` is replaced.
     """
 
     @F.pandas_udf("lang string, confidence double")
     def language(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([model.identify(t) for t in texts], columns=["lang", "confidence"])
 
-    return docs.withColumn("language", language(F.coalesce("text", F.lit(""))))
+    return docs.withColumn(column, language(F.coalesce("text", F.lit(""))))
 
 
 def document_languages(spark, root: str) -> DataFrame:

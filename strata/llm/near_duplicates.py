@@ -23,6 +23,7 @@ import uuid
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
@@ -34,9 +35,10 @@ from strata.operators.graph import connected_components
 
 PERCENT = 75
 DISTANCES = (1, 2, 4, 8, 16, 32, 64)
-ORDER_SAMPLE = 10_000  # texts whose n-grams tell which are frequent
-FREQUENT = 4  # texts of the sample that hold a frequent n-gram
-BROADCAST_KEYS = 2_000_000  # most keys sent to every task; more are joined by a shuffle
+ORDER_SHARE = 8  # one text in so many tells which n-grams are frequent
+FREQUENT = 3  # texts among those that hold a frequent n-gram
+BROADCAST_KEYS = 1_000_000  # most keys sent to every task; more are joined by a shuffle
+BLOCK_PAIRS = 4096
 
 
 def _shingles(text: bytes) -> np.ndarray:
@@ -57,10 +59,15 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _slot(grams: np.ndarray) -> np.ndarray:
+    """Where an n-gram is marked as frequent or not."""
+    return (grams >> np.uint64(40)).astype(np.int64)
+
+
 def _frequent(texts: DataFrame) -> np.ndarray:
-    """N-grams that several texts of a bounded sample hold, ascending.
+    """A mark for every n-gram that several of every ``ORDER_SHARE``-th text hold.
 
-    They only set the order of n-grams; any choice gives the same groups.
+    Marks only set the order of n-grams; any choice gives the same groups.
     """
 
     def grams(batches):
@@ -69,10 +76,11 @@ def _frequent(texts: DataFrame) -> np.ndarray:
             gram, count = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64), np.zeros(0, int))
             yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(count.astype(np.int64))], names=["gram", "n"])
 
-    total = texts.count()
-    part = texts.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1 << 30)) < int(min(1, ORDER_SAMPLE / max(total, 1)) * (1 << 30)))
+    part = texts.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(ORDER_SHARE)) == 0)
     counts = part.select("data").mapInArrow(grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    return np.sort(counts.where(F.col("n") >= FREQUENT).select("gram").toArrow()["gram"].to_numpy().view(np.uint64))
+    marks = np.zeros(1 << 24, bool)
+    marks[_slot(counts.where(F.col("n") >= FREQUENT).select("gram").toArrow()["gram"].to_numpy().view(np.uint64))] = True
+    return marks
 
 
 def _index(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -88,7 +96,7 @@ def _index(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
                 if not len(found) or set_id in seen:
                     continue
                 seen.add(set_id)
-                last = np.isin(found, frequent, assume_unique=True) if len(frequent) else np.zeros(len(found), bool)
+                last = frequent[_slot(found)]
                 kept = np.concatenate([found[~last], found[last]])[: len(found) - -(-PERCENT * len(found) // 100) + 1]
                 grams.append(kept), ids.append(set_id), sizes.append(len(found)), places.append(len(kept))
             if grams:
@@ -109,47 +117,53 @@ def _can_match(a: str, b: str) -> Column:
     return most * (100 + PERCENT) >= (n + m) * PERCENT
 
 
-def _checked(keys: DataFrame) -> DataFrame:
-    """Keys marked for broadcast when few enough."""
+def checked(keys: DataFrame) -> DataFrame:
+    """Rows by key, marked for broadcast when few enough."""
     return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
 
 
+def _multiply(pairs: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+    """The pairs of one block whose overlap reaches the threshold.
+
+    All partners of a set are multiplied with it at once.
+    """
+    grams = {i: np.frombuffer(g, np.uint64) for i, g in zip(rows["set_id"], rows["grams"])}
+    kept = []
+    for a, partners in pairs.groupby("a")["b"]:
+        left, rights = grams[a], [grams[b] for b in partners]
+        sizes, every = np.array([len(r) for r in rights]), np.concatenate(rights)
+        at = np.minimum(np.searchsorted(left, every), len(left) - 1)
+        overlap = np.add.reduceat((left[at] == every).astype(np.int64), np.cumsum(sizes) - sizes)
+        kept += [(a, b) for b, ok in zip(partners, 100 * overlap >= PERCENT * (len(left) + sizes - overlap)) if ok]
+    return pd.DataFrame(kept, columns=["src", "dst"], dtype="int64")
+
+
 def _links(pairs: DataFrame, described: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) that reach the threshold, by exact overlap counts.
 
-    Rows of the incidence matrix are built for the sets in question only.
-    All partners of a set are multiplied with it at once, in blocks.
+    Pairs around one set form blocks of at most ``BLOCK_PAIRS`` pairs. Each
+    row of the incidence matrix is built once, for the sets in question only,
+    and goes to the blocks that need it.
     """
 
     def rows(batches):
         for batch in batches:
             found = [_shingles(t) for t in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([_set_id(x) for x in found], pa.int64()), pa.array([x.tobytes() for x in found], pa.binary())], names=["set_id", "grams"]
-            )
-
-    def product(batches):
-        for batch in batches:
-            kept = []
-            for a, left, bs, rights in zip(*(c.to_pylist() for c in batch.columns)):
-                left, rights = np.frombuffer(left, np.uint64), [np.frombuffer(r, np.uint64) for r in rights]
-                sizes = np.array([len(r) for r in rights])
-                every = np.concatenate(rights)
-                at = np.minimum(np.searchsorted(left, every), len(left) - 1)
-                overlap = np.add.reduceat((left[at] == every).astype(np.int64), np.cumsum(sizes) - sizes)
-                linked = 100 * overlap >= PERCENT * (len(left) + sizes - overlap)
-                kept += [(a, b) for b, ok in zip(bs, linked) if ok]
-            yield pa.RecordBatch.from_arrays([pa.array([p[i] for p in kept], pa.int64()) for i in (0, 1)], names=["src", "dst"])
-
-    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    one_text = described.join(_checked(wanted), "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    sets = texts.join(_checked(one_text.select("doc_id").distinct()), "doc_id", "left_semi").select("data").mapInArrow(rows, "set_id long, grams binary")
-    sets, _ = settings.materialize(sets, f"near-duplicates-{uuid.uuid4().hex[:12]}", "sets")
-    partners = pairs.join(sets.withColumnsRenamed({"set_id": "b", "grams": "right"}), "b")
-    block = F.pmod(F.xxhash64("b"), F.lit(64))
-    blocks = partners.groupBy("a", block.alias("block")).agg(F.collect_list(F.struct("b", "right")).alias("row"))
-    joined = blocks.join(sets.withColumnsRenamed({"set_id": "a", "grams": "left"}), "a")
-    return joined.select("a", "left", F.col("row.b"), F.col("row.right")).mapInArrow(product, "src long, dst long")
+            columns = [pa.array([_set_id(x) for x in found], pa.int64()), pa.array([x.tobytes() for x in found], pa.binary()), batch.column(1)]
+            yield pa.RecordBatch.from_arrays(columns, names=["set_id", "grams", "blocks"])
+
+    ends = pairs.select(F.col("a").alias("v"), F.col("b").alias("w")).union(pairs.select("b", "a"))
+    lowest = ends.groupBy("v").agg(F.min(F.least("v", "w")).alias("low"))
+    around = pairs.join(lowest.select(F.col("v").alias("a"), "low"), "a").join(lowest.select(F.col("v").alias("b"), F.col("low").alias("other")), "b")
+    place = F.row_number().over(Window.partitionBy("low").orderBy("a", "b"))
+    around = around.select("a", "b", F.least("low", "other").alias("low")).withColumn("block", F.xxhash64("low", F.floor(place / BLOCK_PAIRS)))
+    around = settings.materialize(around.select("a", "b", "block"), f"near-duplicates-{uuid.uuid4().hex[:12]}", "blocks")[0]
+    needed = around.select("block", F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").agg(F.collect_set("block").alias("blocks"))
+    one_text = described.where("doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    needed = needed.join(one_text, "set_id").groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("blocks"))
+    built = texts.join(checked(needed), "doc_id").select("data", "blocks").mapInArrow(rows, "set_id long, grams binary, blocks array<long>")
+    built = built.select("set_id", "grams", F.explode("blocks").alias("block"))
+    return around.groupBy("block").cogroup(built.groupBy("block")).applyInPandas(_multiply, "src long, dst long")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

@@ -165,7 +165,11 @@ def pack(
     return stored.where("ids is null").unionByName(joined).drop("ids", "credit")
 
 
-def packed_documents(spark, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+def default_tokenizer() -> str:
+    """The word tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_documents(spark, root: str) -> DataFrame:
     """All documents in sequences of 4096 tokens."""
-    docs = spark.read.parquet(f"{root}/documents.parquet")
-    return pack(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return pack(spark.read.parquet(f"{root}/documents.parquet"), default_tokenizer())

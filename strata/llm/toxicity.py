@@ -102,8 +102,8 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column, sample_rows: int =
     return model
 
 
-def score_texts(docs: DataFrame, model: Classifier) -> DataFrame:
-    """All columns of ``docs`` with ``toxicity``, from 0 to 1.
+def score_texts(docs: DataFrame, model: Classifier, column: str = "toxicity") -> DataFrame:
+    """All columns of ``docs`` with ``column``, a score from 0 to 1.
 
     A null or empty text gets the score of a text without any n-gram. A
     column of that name in ``docs`` is replaced.
@@ -113,7 +113,7 @@ def score_texts(docs: DataFrame, model: Classifier) -> DataFrame:
     def toxicity(texts):
         return texts.map(model.score)
 
-    return docs.withColumn("toxicity", toxicity(F.coalesce("text", F.lit(""))))
+    return docs.withColumn(column, toxicity(F.coalesce("text", F.lit(""))))
 
 
 def document_toxicity(spark, root: str) -> DataFrame:
