@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.text import utf8, words
+from strata.llm.text import utf8
 
 HALF = 48  # words by which passages advance; a passage has twice as many
 BLOCKS = 32
@@ -32,6 +32,11 @@ MARKS = b".,;:?!\"'()[]|*#$%&"
 INDEX_CHARS = 8_000_000  # text of the items in one index; more items make more indexes
 
 
+def words(text: bytes) -> list[bytes]:
+    """The words of a text in lower case, letters beyond A-Z included."""
+    return text.decode(errors="replace").lower().encode().split()
+
+
 def split_item(text: bytes) -> tuple[list[bytes], list[bytes]]:
     """Question and answer: the last sentence answers what comes before it; of
     a single sentence, the last quarter."""
