@@ -36,7 +36,7 @@ def fit_logistic(rows: list[np.ndarray], y: np.ndarray, scale: np.ndarray, ridge
 
     Adam on the whole sample; returned weights include the scale.
     """
-    lengths = np.array([len(r) for r in rows])
+    lengths = np.array([len(r) for r in rows], np.int64)
     features = np.concatenate(rows).astype(np.int64) if len(rows) else np.zeros(0, np.int64)
     owner = np.repeat(np.arange(len(rows)), lengths)
     theta = np.zeros(len(scale) + 1)
