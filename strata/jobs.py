@@ -338,10 +338,7 @@ def employer_bank_match_candidates(spark: SparkSession, root: str) -> DataFrame:
 def fuzzy_employer_bank_match(spark: SparkSession, root: str) -> DataFrame:
     """Recompute each employer's best registry bank and match percent."""
     i = _in(spark, root)
-    names = i.employers.select("employer_name").unionByName(
-        i.extract(extracts.EMPLOYER_RATINGS_ALT).select("employer_name")
-    )
-    return matching.fuzzy_match(names, i.banks)
+    return matching.fuzzy_match(i.employers.select("employer_name"), i.banks)
 
 
 def ingest_raw_employers(spark: SparkSession, root: str) -> DataFrame:

@@ -357,7 +357,7 @@ def audit_match_rate(employers: DataFrame, banks: DataFrame) -> DataFrame:
     keyed = employers.select(strip("Nome").alias("__key"))
     joined = keyed.join(_bank_keys(banks), "__key", "left")
     out = joined.agg(
-        F.sum(F.coalesce(F.col("__rows"), F.lit(1))).cast("long").alias("joined_rows"),
+        F.coalesce(F.sum(F.coalesce(F.col("__rows"), F.lit(1))), F.lit(0)).cast("long").alias("joined_rows"),
         F.coalesce(F.sum("__with_id"), F.lit(0)).cast("long").alias("matched_rows"),
     )
     return out.withColumn(
