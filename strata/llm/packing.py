@@ -12,6 +12,7 @@ credits, to a second pass that packs the remainders of many tasks together.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections import defaultdict, deque
@@ -31,6 +32,9 @@ TURN_TOKENS = 1024  # most that a source places before credits are compared agai
 WAITING_TOKENS = 1 << 20  # tokens queued before sequences are filled
 REMAINDER_TASKS = 64  # tasks whose remainders are packed together
 
+CASE_MATTERS = re.compile("<\\||[\u0300-\u036f]")
+MARKED = re.compile(r"([a-z]+)([.,!]+)")  # marks that end a word are tokens of their own
+
 PIECES = pa.schema([
     ("doc_id", pa.int64()), ("source", pa.string()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary()), ("credit", pa.float64()),
@@ -50,13 +54,23 @@ class Encoder:
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known = Memo(self._encode, 500_000)
+        self.known = Memo(self._encode, 700_000)
 
     def _encode(self, piece: str) -> bytes:
+        if marked := MARKED.fullmatch(piece):
+            return self.known[marked[1]] + self.known[marked[2]]
         ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
         return b"".join(i.to_bytes(4, "little") for i in ids)
 
     def encode(self, text: str) -> bytes:
+        """Ids of a whole text.
+
+        The tokenizer ignores case, so A-Z are folded first and more pieces
+        are known; not where case matters to it: in its own control strings
+        and in letters with combining marks.
+        """
+        if not CASE_MATTERS.search(text):
+            text = text.encode().lower().decode()
         return b"".join(map(self.known.__getitem__, text.replace("\n", " ").split(" ")))
 
 
