@@ -68,6 +68,7 @@ def _frequent(texts: DataFrame) -> np.ndarray:
     """A mark for every n-gram that several of every ``ORDER_SHARE``-th text hold.
 
     Marks only set the order of n-grams; any choice gives the same groups.
+    N-grams share a fixed number of slots, so the marks stay small.
     """
 
     def grams(batches):
@@ -79,7 +80,8 @@ def _frequent(texts: DataFrame) -> np.ndarray:
     part = texts.where(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(ORDER_SHARE)) == 0)
     counts = part.select("data").mapInArrow(grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
     marks = np.zeros(1 << 24, bool)
-    marks[_slot(counts.where(F.col("n") >= FREQUENT).select("gram").toArrow()["gram"].to_numpy().view(np.uint64))] = True
+    slots = counts.where(F.col("n") >= FREQUENT).select(F.shiftrightunsigned("gram", 40).alias("slot")).distinct()
+    marks[slots.toArrow()["slot"].to_numpy()] = True
     return marks
 
 
