@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata import settings
-from strata.llm.text import hash_words, shingles, utf8, words
+from strata.llm.text import hash_words, portions, shingles, utf8, words
 from strata.operators.graph import connected_components
 
 PERCENT = 75
@@ -51,7 +51,7 @@ def _set_id(found: np.ndarray) -> int:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in portions(batches):
         found = [_shingles(t) for t in batch.column(1).to_pylist()]
         sizes = [len(x) for x in found]
         yield pa.RecordBatch.from_arrays(
@@ -72,7 +72,7 @@ def _frequent(texts: DataFrame) -> np.ndarray:
     """
 
     def grams(batches):
-        for batch in batches:
+        for batch in portions(batches):
             found = [_shingles(t) for t in batch.column(0).to_pylist()]
             gram, count = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64), np.zeros(0, int))
             yield pa.RecordBatch.from_arrays([pa.array(gram.view(np.int64)), pa.array(count.astype(np.int64))], names=["gram", "n"])
@@ -90,7 +90,7 @@ def _index(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
 
     def rows(batches):
         seen = set()
-        for batch in batches:
+        for batch in portions(batches):
             grams, ids, sizes, places = [], [], [], []
             for text in batch.column(0).to_pylist():
                 found = _shingles(text)
@@ -149,7 +149,7 @@ def _links(pairs: DataFrame, described: DataFrame, texts: DataFrame) -> DataFram
     """
 
     def rows(batches):
-        for batch in batches:
+        for batch in portions(batches):
             found = [_shingles(t) for t in batch.column(0).to_pylist()]
             columns = [pa.array([_set_id(x) for x in found], pa.int64()), pa.array([x.tobytes() for x in found], pa.binary()), batch.column(1)]
             yield pa.RecordBatch.from_arrays(columns, names=["set_id", "grams", "blocks"])

@@ -7,7 +7,10 @@ word rule all word-based operators here follow.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +18,14 @@ from pyspark.sql import functions as F
 # Words remembered by one Python worker before its memo starts afresh.
 MEMO_WORDS = 1_000_000
 LONG_WORD = 100
+PORTION_ROWS = 500
+
+
+def portions(batches: Iterable[pa.RecordBatch], rows: int = PORTION_ROWS) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller ones, so that little is unpacked at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
 
 
 def utf8(column: str) -> Column:
@@ -50,7 +61,7 @@ class Memo(dict):
         return value
 
 
-_hashes = Memo(xxhash.xxh3_64_intdigest)
+_hashes = Memo(xxhash.xxh3_64_intdigest, 200_000)
 
 
 def words(text: bytes) -> list[bytes]:
