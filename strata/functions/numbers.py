@@ -5,15 +5,26 @@ asked), whatever the session's ANSI setting.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.text import col_of, strip
 
+
+
+def number_pattern(decimal: str, group: str | None) -> str:
+    """Pattern of a number with this decimal mark and optional grouping in threes."""
+    fraction = f"({re.escape(decimal)}[0-9]+)?$"
+    grouped = f"^[0-9]{{1,3}}({re.escape(group)}[0-9]{{3}})+{fraction}|" if group else ""
+    return f"{grouped}^[0-9]+{fraction}"
+
+
 # A number written with a decimal comma and optional dot grouping:
 # "54,79", "1.234,56", "1.234", "1234".
-LOCALE_NUMBER = r"^[0-9]{1,3}(\.[0-9]{3})+(,[0-9]+)?$|^[0-9]+(,[0-9]+)?$"
+LOCALE_NUMBER = number_pattern(",", ".")
 # Plain digits, as in the complaint counts.
 PLAIN_INTEGER = r"^[0-9]+$"
 # A number with a decimal point, as in ratings ("3.8", "77.0", "4").
@@ -36,15 +47,17 @@ def _checked(text: Column, valid: Column, value: Column, dtype, on_error: str) -
     raise ValueError(f"on_error must be 'null' or 'fail', not {on_error!r}")
 
 
-def parse_number(c, dtype=INDEX_TYPE, on_error: str = "null", pattern: str = LOCALE_NUMBER) -> Column:
-    """Parse text like ``1.234,56`` (dot groups, decimal comma) into ``dtype``.
+def parse_number(c, dtype=INDEX_TYPE, on_error: str = "null", decimal: str = ",", group: str | None = ".") -> Column:
+    """Parse text like ``1.234,56`` into ``dtype``; ``decimal`` and ``group``
+    are the marks it is written with.
 
     Surrounding white space is ignored; blank is null. Text that does not
     look like such a number is null, or fails the job with ``on_error="fail"``.
     """
     text = strip(c)
-    canonical = F.translate(F.replace(text, F.lit("."), F.lit("")), ",", ".")
-    return _checked(text, text.rlike(pattern), canonical.try_cast(dtype), dtype, on_error)
+    digits = F.replace(text, F.lit(group), F.lit("")) if group else text
+    canonical = F.replace(digits, F.lit(decimal), F.lit("."))
+    return _checked(text, text.rlike(number_pattern(decimal, group)), canonical.try_cast(dtype), dtype, on_error)
 
 
 def to_number(c, dtype=T.DoubleType(), on_error: str = "null", pattern: str | None = None) -> Column:

@@ -226,7 +226,7 @@ def ingest_raw_banks(spark: SparkSession, root: str) -> DataFrame:
     declared = spark.read.schema(schemas.all_strings(schemas.BANK_COLUMNS)).parquet(
         extracts.extract_path(root, extracts.BANK_REGISTRY)
     )
-    return storage.store(raw_plans.raw_banks(declared), "raw", "banks", parquet_files="auto")
+    return storage.store(raw_plans.raw_banks(declared), "raw", "banks", parquet=True)
 
 
 def build_crosswalk(spark: SparkSession, root: str) -> DataFrame:
@@ -239,7 +239,7 @@ def build_crosswalk(spark: SparkSession, root: str) -> DataFrame:
 
 def trusted_banks(spark: SparkSession, root: str) -> DataFrame:
     """Clean the registry and replace the trusted banks table and dataset."""
-    return storage.store(_in(spark, root).banks, "trusted", "banks", parquet_files="auto")
+    return storage.store(_in(spark, root).banks, "trusted", "banks", parquet=True)
 
 
 def medallion_load(spark: SparkSession, root: str) -> DataFrame:
@@ -276,8 +276,8 @@ def enriched_complaints(spark: SparkSession, root: str) -> DataFrame:
     i = _in(spark, root)
     return staging.enrich_complaints(
         staging.stage_complaints(i.raw_complaints),
-        staging.stage_banks(i.raw_banks),
-        staging.stage_employers(i.raw_employers, i.extract(extracts.EMPLOYER_RATINGS_ALT)),
+        staging.number_rows(staging.stage_banks(i.raw_banks)),
+        staging.number_rows(staging.stage_employers(i.raw_employers, i.extract(extracts.EMPLOYER_RATINGS_ALT))),
     )
 
 
@@ -343,13 +343,13 @@ def fuzzy_employer_bank_match(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_raw_employers(spark: SparkSession, root: str) -> DataFrame:
     """Store the main employer scrape unchanged as the raw employers table."""
-    return storage.store(_in(spark, root).raw_employers, "raw", "employers", parquet_files="auto")
+    return storage.store(_in(spark, root).raw_employers, "raw", "employers", parquet=True)
 
 
 def ingest_raw_complaints(spark: SparkSession, root: str) -> DataFrame:
     """Store the quarterly complaint rows (placeholder files skipped, ghost
     column dropped) as the raw complaints table."""
-    return storage.store(_in(spark, root).raw_complaints, "raw", "complaints", parquet_files="auto")
+    return storage.store(_in(spark, root).raw_complaints, "raw", "complaints", parquet=True)
 
 
 def restatement_impact(spark: SparkSession, root: str) -> DataFrame:

@@ -120,11 +120,14 @@ def union_aligned(
 
 
 def common_keys(a: DataFrame, b: DataFrame, a_key: str, b_key: str, name: str | None = None) -> DataFrame:
-    """Distinct non-null keys present in both tables."""
+    """Distinct non-null keys present in both tables.
+
+    Both sides are reduced to distinct keys first, so a frequent key crosses
+    the shuffle once per task."""
     name = name or a_key
     left = a.select(F.col(q(a_key)).alias(name)).where(F.col(q(name)).isNotNull())
     right = b.select(F.col(q(b_key)).alias(name)).where(F.col(q(name)).isNotNull())
-    return left.intersect(right)
+    return left.distinct().join(right.distinct(), name)
 
 
 def key_set(df: DataFrame, key: str, minus: Sequence[str] | DataFrame = ()) -> DataFrame:
@@ -135,18 +138,3 @@ def key_set(df: DataFrame, key: str, minus: Sequence[str] | DataFrame = ()) -> D
     if minus:
         keys = keys.where(~F.col(q(key)).isin(list(minus)))
     return keys.distinct()
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over at least ``min_partitions`` tasks (default: the
-    session's parallelism) when the input arrives in fewer splits.
-
-    A reader cannot split a Parquet row group, so a small extract held in
-    one row group is read by one task and every per-row step after it runs
-    on one core. Inputs that already span enough splits (any large table)
-    are returned unchanged, with no shuffle added.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)

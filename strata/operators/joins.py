@@ -90,19 +90,19 @@ def last_rows(
     dim: DataFrame,
     key: Column,
     values: Mapping[str, str],
-    order_by: Sequence[Column] | None = None,
+    order_by: Sequence[Column],
     key_name: str = "__k",
 ) -> DataFrame:
     """One row per non-null key of a dimension: the last by ``order_by``.
 
     ``values`` maps dimension columns to output names. Rows tied on
-    ``order_by`` (or all rows, without one) are ordered by their values, so
+    ``order_by`` are ordered by their values, so
     the choice is deterministic and the same on every recomputation. It is
     an aggregate (``max_by``), combined map-side, so a repeated key costs
     one partial row per task.
     """
     payload = F.struct(*[F.col(q(src)).alias(dst) for src, dst in values.items()])
-    order = F.struct(*(order_by or []), payload)
+    order = F.struct(*order_by, payload)
     picked = dim.where(key.isNotNull()).select(key.alias(key_name), payload.alias("__v"), order.alias("__o"))
     last = picked.groupBy(key_name).agg(F.max_by("__v", "__o").alias("__v"))
     return last.select(key_name, *[F.col(f"__v.{q(dst)}").alias(dst) for dst in values.values()])
@@ -113,7 +113,7 @@ def lookup(
     dim: DataFrame,
     on: tuple[str, Column] | str,
     values: Mapping[str, str],
-    order_by: Sequence[Column] | None = None,
+    order_by: Sequence[Column],
     defaults: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Attach values from at most one dimension row per key.

@@ -49,12 +49,12 @@ def frequent_items(df: DataFrame, item: Column, threshold: float, key_name: str
     """Items holding at least ``threshold`` of all rows, with their share.
 
     Counts are combined map-side per item (a hot item sends one partial row
-    per task), and the table total enters as a scalar subquery, so no row
-    is joined to the total and nothing passes through the driver. Shares
+    per task), and the table total is the sum of these counts, taken from the
+    same shuffle by a scalar subquery, so the table is read once. Shares
     are exact, which is within any stated error.
     """
-    total = df.select(F.count(F.lit(1))).scalar()
     counts = df.groupBy(item.alias(key_name)).agg(F.count(F.lit(1)).alias("__n"))
+    total = counts.select(F.sum("__n")).scalar()
     return counts.where(F.col("__n") >= F.lit(threshold) * total).select(
         key_name, (F.col("__n") / total).cast("double").alias(share_name)
     )

@@ -38,7 +38,7 @@ def group_rows(complaints: DataFrame) -> DataFrame:
     return complaints.filter(F.col(schemas.C_TYPE) == F.lit(schemas.TYPE_GROUP))
 
 
-def complaint_rollups(complaints: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+def complaint_rollups(complaints: DataFrame, extra_keys: tuple[str, ...] = (), types: tuple[str, ...] = (schemas.TYPE_SINGLE, schemas.TYPE_GROUP)) -> DataFrame:
     """Metrics of single-institution rows per padded id and of banking-group
     rows per group name, from one aggregation over one scan.
 
@@ -46,9 +46,9 @@ def complaint_rollups(complaints: DataFrame, extra_keys: tuple[str, ...] = ()) -
     ``by_type`` then splits the result on ``__kind``, an aggregate output
     (not a grouping key), so the split is not pushed below the aggregation:
     both splits keep the same plan under the exchange, which Spark computes
-    once and reuses.
+    once and reuses. ``types`` narrows the scan when only one is needed.
     """
-    kinds = complaints.filter(F.col(schemas.C_TYPE).isin(schemas.TYPE_SINGLE, schemas.TYPE_GROUP))
+    kinds = complaints.filter(F.col(schemas.C_TYPE).isin(*types))
     key = F.when(F.col(schemas.C_TYPE) == schemas.TYPE_SINGLE, F.col(schemas.C_ID)).otherwise(
         group_name_key(schemas.C_NAME)
     )
@@ -70,13 +70,13 @@ def by_type(rollups: DataFrame, kind: str, key_name: str) -> DataFrame:
 def complaints_by_institution(complaints: DataFrame) -> DataFrame:
     """Metrics of single-institution rows per padded id (``NAO_SE_APLICA``
     included), as CNPJ."""
-    return by_type(complaint_rollups(complaints), schemas.TYPE_SINGLE, "CNPJ")
+    return by_type(complaint_rollups(complaints, types=(schemas.TYPE_SINGLE,)), schemas.TYPE_SINGLE, "CNPJ")
 
 
 def complaints_by_group(complaints: DataFrame) -> DataFrame:
     """Metrics of banking-group rows per group name stripped of its tag, as
     nome_join (a null name is its own group)."""
-    return by_type(complaint_rollups(complaints), schemas.TYPE_GROUP, "nome_join")
+    return by_type(complaint_rollups(complaints, types=(schemas.TYPE_GROUP,)), schemas.TYPE_GROUP, "nome_join")
 
 
 def deliver_banks(banks: DataFrame, employers: DataFrame, complaints: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import crosswalk, delivery, raw, trusted
-from strata.operators.frames import spread
 from strata import schemas
 from strata.sources import extracts
 from strata.sources.files import read_envelope
@@ -33,7 +32,7 @@ class Inputs:
 
     @cached_property
     def raw_complaints(self) -> DataFrame:
-        return raw.raw_complaints(spread(self.extract(extracts.COMPLAINT_EXTRACTS)))
+        return raw.raw_complaints(self.extract(extracts.COMPLAINT_EXTRACTS))
 
     @cached_property
     def registry_records(self) -> DataFrame:
@@ -92,8 +91,7 @@ class FileInputs(Inputs):
     @cached_property
     def raw_complaints(self) -> DataFrame:
         files = raw.read_complaint_files(self.spark, self.paths["complaints"])
-        named = files.toDF(*schemas.COMPLAINT_COLUMNS, *files.columns[len(schemas.COMPLAINT_COLUMNS):])
-        return spread(named)
+        return files.toDF(*schemas.COMPLAINT_COLUMNS, *files.columns[len(schemas.COMPLAINT_COLUMNS):])
 
     @cached_property
     def registry_records(self) -> DataFrame:

@@ -43,7 +43,7 @@ class StopRequested(RuntimeError):
 class LoadRun:
     """Bookkeeping of one run: which tables were written."""
 
-    parquet_files: int | str | None = "auto"
+    parquet_files: int | None = None
     stop_after: int | None = None
     written: list[tuple[str, str]] = field(default_factory=list)
     _lock: threading.Lock = field(default_factory=threading.Lock)
@@ -68,7 +68,7 @@ class LoadRun:
             # Fail inside the write's own job, as a lost write would.
             df = df.where(F.raise_error(F.lit("load stopped")).isNull())
         try:
-            out = store(df, layer, name, parquet_files=self.parquet_files if parquet else None)
+            out = store(df, layer, name, parquet=parquet, parquet_files=self.parquet_files)
         except Exception as exc:
             if self.stop_after is not None and position >= self.stop_after:
                 raise StopRequested(f"stopped before completing {layer}.{name}") from exc
@@ -81,7 +81,7 @@ class LoadRun:
 def run_medallion(
     spark: SparkSession,
     root: str,
-    parquet_files: int | str | None = "auto",
+    parquet_files: int | None = None,
     stop_after: int | None = None,
 ) -> DataFrame:
     """Run the three layers over the extract tables under ``root``.
@@ -97,7 +97,7 @@ def run_medallion(
 def run_layers(
     spark: SparkSession,
     inputs: Inputs,
-    parquet_files: int | str | None = "auto",
+    parquet_files: int | None = None,
     stop_after: int | None = None,
 ) -> DataFrame:
     """Run the three layers over any inputs (extract tables or files)."""

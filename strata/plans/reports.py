@@ -245,12 +245,11 @@ def repeated_bank_ids(banks: DataFrame) -> DataFrame:
 def group_member_banks(by_group: DataFrame, banks: DataFrame) -> DataFrame:
     """Registry banks whose name key equals each complaint group's name.
 
-    Banks are first narrowed to names that are group names (a semi join),
-    then rolled up per name, so the final join is one row per key and no
-    id list is built for names that no group carries.
+    Banks are rolled up per name first, so the groups are computed once and
+    join one row per key.
     """
     groups = by_group.where(F.col("nome_join").isNotNull())
-    keyed = banks.withColumn("nome_join", bank_name_key("Nome")).join(groups.select("nome_join"), "nome_join", "left_semi")
+    keyed = banks.select(bank_name_key("Nome").alias("nome_join"), "CNPJ").where(F.col("nome_join").isNotNull())
     members = keyed.groupBy("nome_join").agg(
         F.count(F.lit(1)).alias("bank_rows"), F.array_sort(F.collect_set("CNPJ")).alias("cnpjs")
     )

@@ -6,17 +6,12 @@ Parquet layer datasets under ``<storage root>/lake/<layer>/<table>``.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from strata import settings
 from strata.sinks.catalog import save_table
 from strata.sinks.files import write_layer
 
-# Target size of one Parquet file when a job picks the file count.
-TARGET_FILE_BYTES = 256 * 1024 * 1024
-
 
 def lake_root(spark: SparkSession) -> str:
     return settings.storage_path(spark, "lake")
@@ -32,25 +27,17 @@ def path_bytes(spark: SparkSession, path: str) -> int:
     return fs.getContentSummary(p).getLength()
 
 
-def file_count_for(spark: SparkSession, table: str, target: int = TARGET_FILE_BYTES) -> int:
-    """Files needed to hold a stored table at about ``target`` bytes each."""
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
-    size = path_bytes(spark, location["data_type"]) if location else 0
-    return max(1, math.ceil(size / target))
-
-
-def store(df: DataFrame, layer: str, name: str, mode: str = "overwrite", parquet_files: int | None | str = None) -> DataFrame:
+def store(df: DataFrame, layer: str, name: str, mode: str = "overwrite", parquet: bool = False, parquet_files: int | None = None) -> DataFrame:
     """Load ``df`` into the catalog table ``<layer>.<name>`` and return the
-    stored table. With ``parquet_files`` the table is also written as a
-    Parquet layer dataset: a number, or ``"auto"`` to size files at
-    ``TARGET_FILE_BYTES``. The dataset is written from the stored table, so
-    the upstream plan runs once.
+    stored table. With ``parquet`` the table is also copied to a Parquet
+    layer dataset, in the stored table's own splits or, when asked, in
+    ``parquet_files`` files. The copy is taken from the stored table, so the
+    upstream plan runs once.
     """
     spark = df.sparkSession
     table = save_table(df, layer, name, mode)
     spark.catalog.refreshTable(table)
     stored = spark.table(table)
-    if parquet_files is not None:
-        files = file_count_for(spark, table) if parquet_files == "auto" else int(parquet_files)
-        write_layer(stored, lake_root(spark), layer, name, files=files)
+    if parquet:
+        write_layer(stored, lake_root(spark), layer, name, files=parquet_files)
     return stored

@@ -20,13 +20,25 @@ def _join(root: str, *parts: str) -> str:
 
 def storage_root(spark: SparkSession) -> str:
     """Root of the stored layers: ``strata.storage.root`` if set, else the
-    session's warehouse folder."""
+    session's warehouse folder.
+
+    On a cluster a warehouse on the local disk of each machine would lose
+    rows, so it is refused there; a shared folder mounted on all machines can
+    be named by ``strata.storage.root``.
+    """
     root = spark.conf.get(STORAGE_ROOT_KEY, None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        refuse_local_folder(root, spark.sparkContext.master)
     return root.rstrip("/")
 
 
+def refuse_local_folder(root: str, master: str) -> None:
+    """Fail when a cluster's session would store tables on a local disk."""
+    if root.startswith("file:") and not master.startswith("local"):
+        raise ValueError(f"{root} is a local folder, which the machines of {master} do not share; set {STORAGE_ROOT_KEY}")
+
+
 def storage_path(spark: SparkSession, *parts: str) -> str:
     return _join(storage_root(spark), *parts)
 
@@ -67,41 +79,3 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
-# Target bytes of input per shuffle partition when sizing the shuffle.
-TARGET_PARTITION_BYTES = 128 * 1024 * 1024
-
-
-def input_bytes(spark: SparkSession, root: str, names) -> int:
-    """Bytes stored for the named extract tables under ``root``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for name in names:
-        p = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
-        fs = p.getFileSystem(conf)
-        if fs.exists(p):
-            total += fs.getContentSummary(p).getLength()
-    return total
-
-
-def size_shuffles(spark: SparkSession, data_bytes: int, expansion: float = 4.0) -> int:
-    """Size the shuffle for ``data_bytes`` of compressed columnar input.
-
-    Decoded rows are several times larger than their Parquet files
-    (``expansion``); partitions are sized at ``TARGET_PARTITION_BYTES`` of
-    decoded data, and never fewer than twice the cluster's cores. Adaptive
-    execution stays on, so small shuffles are coalesced and skewed join
-    partitions split at run time. Returns the partition count set.
-    """
-    import math
-
-    cores = spark.sparkContext.defaultParallelism
-    partitions = max(2 * cores, math.ceil(data_bytes * expansion / TARGET_PARTITION_BYTES))
-    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", str(TARGET_PARTITION_BYTES))
-    return partitions

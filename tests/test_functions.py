@@ -67,6 +67,12 @@ def test_parse_locale_numbers_exactly(spark):
     ]
 
 
+def test_parse_number_takes_its_marks(spark):
+    df = one_col(spark, ["1.234,56", "1,234.56", "7.5", "7,5"])
+    assert col_values(df, parse_number("x")) == [Decimal("1234.56"), None, None, Decimal("7.50")]
+    assert col_values(df, parse_number("x", decimal=".", group=",")) == [None, Decimal("1234.56"), Decimal("7.50"), None]
+
+
 def test_parse_number_can_fail_on_junk(spark):
     df = one_col(spark, ["1,5", "abc"])
     with pytest.raises(Exception):

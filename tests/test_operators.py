@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import aggregates, frames, quality
@@ -61,31 +62,6 @@ def test_shape_and_probe(spark):
     assert probe == [("BANCO", "s", "1", "BANCO ÇUÇU"), ("çu", "s", "1", "BANCO ÇUÇU")]
 
 
-def test_spread_only_splits_small_inputs(spark):
-    small = spark.range(10).coalesce(1)
-    assert frames.spread(small, 4).rdd.getNumPartitions() == 4
-    wide = spark.range(100).repartition(6)
-    assert frames.spread(wide, 4) is wide
-
-
-def test_shuffle_sizing_grows_with_input(spark):
-    import os
-
-    from strata import settings
-    from strata.sources import extracts
-
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    try:
-        root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-        data = settings.input_bytes(spark, root, extracts.RAW_TABLES)
-        assert data > 0
-        small = settings.size_shuffles(spark, data)
-        large = settings.size_shuffles(spark, data * 100_000)
-        assert small >= 2 * spark.sparkContext.defaultParallelism and large > small
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
-
-
 def test_layer_views_answer_sql(spark, sf001):
     from strata.plans.views import register_views
 
@@ -110,3 +86,18 @@ def test_checkpoint_folder_falls_back_to_storage_and_materializes_once(spark):
     assert "InMemoryFileIndex" in stored._jdf.queryExecution().executedPlan().toString() or stored.inputFiles()
     settings.remove_own_folder(spark, path)
     assert not os.path.exists(path.replace("file:", ""))
+
+
+def test_local_folders_are_refused_on_a_cluster():
+    from strata import settings
+
+    settings.refuse_local_folder("file:/data/warehouse", "local[4]")
+    settings.refuse_local_folder("hdfs://store/warehouse", "yarn")
+    with pytest.raises(ValueError, match="strata.storage.root"):
+        settings.refuse_local_folder("file:/data/warehouse", "yarn")
+
+
+def test_common_keys_are_distinct(spark):
+    a = spark.createDataFrame([("1",), ("1",), ("2",), (None,)], "id string")
+    b = spark.createDataFrame([("1",), ("1",), ("3",), (None,)], "key string")
+    assert [tuple(r) for r in frames.common_keys(a, b, "id", "key").collect()] == [("1",)]

@@ -4,6 +4,7 @@ here is made up for the test."""
 import glob
 import os
 import tempfile
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -133,16 +134,41 @@ def test_catalog_table_overwrite_and_append(spark):
     assert spark.table("io_test.t").count() == 2
 
 
-def test_jdbc_round_trip_on_embedded_derby(spark):
-    conn = Connection("jdbc:derby:memory:strata_io;create=true", driver="org.apache.derby.iapi.jdbc.AutoloadedDriver")
-    df = spark.createDataFrame([(i, f"BANCO {i}", None if i % 2 else "S1") for i in range(2500)], "id int, nome string, seg string")
-    write_jdbc(df, conn, "BANKS", mode="overwrite")
-    write_jdbc(df, conn, "BANKS", mode="overwrite")
-    assert read_jdbc(spark, conn, table="BANKS").count() == 2500
-    write_jdbc(df, conn, "BANKS", mode="append", batch=1000)
-    assert read_jdbc(spark, conn, table="BANKS", partition_column="id", lower_bound=0, upper_bound=2500, num_partitions=4).count() == 5000
-    q = read_jdbc(spark, conn, query="SELECT COUNT(*) AS N FROM BANKS WHERE \"seg\" IS NULL").first()
-    assert q[0] == 2500
+class Recorder:
+    """Stands for a reader or writer and keeps the options it is given."""
+
+    def __init__(self):
+        self.calls = {}
+
+    def option(self, key, value):
+        self.calls[key] = value
+        return self
+
+    def format(self, name):
+        return self.option("format", name)
+
+    def mode(self, name):
+        return self.option("mode", name)
+
+    def save(self):
+        self.calls["done"] = True
+
+    def load(self):
+        return self.calls
+
+
+def test_database_options():
+    # Made-up connection; nothing is opened.
+    conn = Connection("jdbc:postgresql://db.example:5432/banks", user="loader", password="made-up", driver="org.postgresql.Driver")
+    login = {"format": "jdbc", "url": conn.url, "user": "loader", "password": "made-up", "driver": "org.postgresql.Driver"}
+    writer = Recorder()
+    write_jdbc(SimpleNamespace(write=writer), conn, "banks", mode="append", batch=1000, num_partitions=4)
+    assert writer.calls == login | {"mode": "append", "dbtable": "banks", "batchsize": 1000, "truncate": False, "numPartitions": 4, "done": True}
+    split = read_jdbc(SimpleNamespace(read=Recorder()), conn, table="banks", partition_column="id", lower_bound=0, upper_bound=9, num_partitions=3)
+    bounds = {"partitionColumn": "id", "lowerBound": 0, "upperBound": 9, "numPartitions": 3}
+    assert split == login | {"dbtable": "banks", "fetchsize": 10_000} | bounds
+    asked = read_jdbc(SimpleNamespace(read=Recorder()), conn, query="SELECT 1 AS n")
+    assert asked == login | {"query": "SELECT 1 AS n", "fetchsize": 10_000}
 
 
 def test_extract_reader_prunes_columns(spark):
