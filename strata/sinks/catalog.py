@@ -1,12 +1,13 @@
 """Catalog sink: layer schemas and tables in the session's catalog.
 
-Tables are created with an explicit location under the storage root, so a
-new session (or a restarted job) finds the same data, and a rerun with
-``overwrite`` replaces it instead of failing on an existing folder.
+Tables are created with an explicit location under the storage root; a rerun
+with ``overwrite`` replaces a table as a whole.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strata import settings
@@ -32,20 +33,27 @@ def ensure_table(spark: SparkSession, schema: str, table: str, ddl: str) -> None
 def save_table(df: DataFrame, schema: str, table: str, mode: str = "overwrite") -> str:
     """Load a layer table, creating the schema and table if absent.
 
-    ``overwrite`` replaces the table's rows (and its columns, when they
-    changed); ``append`` adds rows, matching columns by name.
+    ``overwrite`` writes the new rows to a folder of their own and then points
+    the table there, so readers see all old rows or all new ones, also after
+    a stopped load; earlier folders stay until they are cleared by hand.
+    ``append`` adds rows, matching columns by name.
     """
     spark = df.sparkSession
     name = f"`{schema}`.`{table}`"
-    if mode == "overwrite" and spark.catalog.tableExists(f"{schema}.{table}"):
-        current = [(f.name, f.dataType.simpleString()) for f in spark.table(name).schema]
-        wanted = [(f.name, f.dataType.simpleString()) for f in df.schema]
-        if current != wanted:
-            # A replaced table may change its columns: the definition is
-            # dropped (the table is external, so no file is removed) and
-            # recreated, and the overwrite below replaces its files.
-            spark.sql(f"DROP TABLE {name}")
-    ensure_table(spark, schema, table, df.schema.toDDL())
-    columns = spark.table(name).columns
-    df.select([f"`{c}`" for c in columns]).write.mode(mode).insertInto(name, overwrite=(mode == "overwrite"))
+    if mode == "append":
+        ensure_table(spark, schema, table, df.schema.toDDL())
+        df.select([f"`{c}`" for c in spark.table(name).columns]).write.mode("append").insertInto(name)
+        return name
+    ensure_schema(spark, schema)
+    location = f"{table_location(spark, schema, table)}-{uuid.uuid4().hex}"
+    df.write.parquet(location)
+    columns = lambda frame: [(f.name, f.dataType) for f in frame.schema]
+    if spark.catalog.tableExists(f"{schema}.{table}"):
+        if columns(spark.table(name)) == columns(df):
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+            return name
+        # The table is external: only its definition goes, no file.
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"CREATE TABLE {name} ({df.schema.toDDL()}) USING parquet LOCATION '{location}'")
     return name

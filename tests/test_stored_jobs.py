@@ -1,7 +1,6 @@
 """Jobs that store tables: stored rows against SQL statements, reruns and
 restarts."""
 
-from pyspark.sql import functions as F
 
 from strata import jobs
 from strata.plans import medallion, raw, sql_common, staging
@@ -57,13 +56,12 @@ def test_medallion_restart_after_each_write(spark, sf001):
 
 def test_stopped_write_leaves_no_visible_partial_rows(spark, sf001):
     medallion.run_medallion(spark, sf001)
+    tables = [f"{layer}.{name}" for layer, name in medallion.TABLE_ORDER]
+    before = {t: spark.table(t).count() for t in tables}
     try:
         medallion.run_medallion(spark, sf001, stop_after=6)
     except medallion.StopRequested:
         pass
-    # The stopped overwrite left either the old rows or none, never a part.
-    spark.catalog.refreshTable("trusted.complaints")
-    n = spark.table("trusted.complaints").count()
-    full = spark.table("raw.complaints").count()
-    assert n in (0, full)
-    assert spark.table("trusted.complaints").where(F.col("CNPJ_IF").isNull()).count() == 0
+    # Old and new rows are the same here, so every table still holds them all.
+    assert {t: spark.table(t).count() for t in tables} == before
+    assert min(before.values()) > 0
