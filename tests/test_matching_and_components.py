@@ -2,6 +2,8 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from strata.operators.graph import connected_components
 from strata.plans.matching import fuzzy_match
 from strata.plans.reports import audit_match_rate
@@ -16,6 +18,22 @@ def test_a_name_of_type_words_only_still_matches(spark):
     assert got == {("Caixa", "00000001", 100), ("Azul", "00000002", 100)}
 
 
+def test_fuzzy_match_loses_no_pair(spark):
+    # Made-up names: random words over few letters, so many are similar.
+    rng = random.Random(3)
+    name = lambda: " ".join("".join(rng.choice("ABC") for _ in range(rng.randint(1, 9))) + "X" for _ in range(rng.randint(1, 2)))
+    banks = [(f"{i:08}", name()) for i in range(60)] + [("00000099", "BRADESCO")]
+    employers = [(name(),) for _ in range(60)] + [("Bardesco",)]
+    b, e = spark.createDataFrame(banks, BANKS), spark.createDataFrame(employers, "employer_name string").distinct()
+    reduced = "array_join(array_sort(array_distinct(split(upper({}), ' '))), ' ')"
+    every = e.selectExpr("employer_name", reduced.format("employer_name") + " AS x").crossJoin(b.selectExpr("CNPJ", reduced.format("Nome") + " AS y"))
+    scored = every.selectExpr("employer_name", "CNPJ", "levenshtein(x, y) AS d", "greatest(length(x), length(y)) AS n").where("100 * d <= 35 * n")
+    best = scored.groupBy("employer_name").agg(F.min(F.struct(F.expr("d / n"), "CNPJ")).alias("m")).select("employer_name", "m.CNPJ")
+    got = {(r.employer_name, r.CNPJ) for r in fuzzy_match(e, b).collect()}
+    assert got == {tuple(r) for r in best.collect()}
+    assert ("Bardesco", "00000099") in got
+
+
 def test_match_rate_without_employers(spark):
     banks = spark.createDataFrame([("00000001", "CAIXA")], BANKS)
     row = audit_match_rate(spark.createDataFrame([], "Nome string"), banks).first()
