@@ -27,11 +27,14 @@ SURPRISE = 4.0  # standard errors by which a log-count ratio must differ from 0
 THRESHOLD = 0.7
 
 
-def _ngrams(word: str) -> np.ndarray:
+def _buckets(word: str) -> list[int]:
     """Buckets of the n-grams of one word between marks of its ends."""
-    w = f"^{word}$"
-    found = {w[i : i + n] for n in SIZES for i in range(len(w) - n + 1)}
-    return np.array([xxhash.xxh32_intdigest(g) % BUCKETS for g in found], np.int32)
+    w, digest = f"^{word}$", xxhash.xxh32_intdigest
+    return [digest(w[i : i + n]) % BUCKETS for n in SIZES for i in range(len(w) - n + 1)]
+
+
+def _ngrams(word: str) -> np.ndarray:
+    return np.array(_buckets(word), np.int32)
 
 
 def _present(text: str, ngrams) -> np.ndarray:
@@ -60,16 +63,17 @@ class Classifier:
     def __getstate__(self):
         return self.__dict__ | {"_memo": None}
 
-    def _chosen(self, word: str) -> np.ndarray:
-        found = _ngrams(word)
-        at = np.searchsorted(self.buckets, found)
-        at[at == len(self.buckets)] = 0
-        return at[self.buckets[at] == found] if len(self.buckets) else found[:0]
+    def _positions(self) -> Memo:
+        """The positions of the chosen n-grams that a word holds."""
+        position = dict(zip(self.buckets.tolist(), range(len(self.buckets))))
+        return Memo(lambda word: tuple({position[b] for b in _buckets(word) if b in position}), 500_000)
 
     def features(self, text: str | None) -> np.ndarray:
         """Positions of the chosen n-grams that a whole text holds."""
-        self._memo = self._memo or Memo(lambda word: tuple(self._chosen(word).tolist()), 500_000)
-        return np.array(sorted(set().union(*map(self._memo.__getitem__, set((text or "").lower().split())))), np.int64)
+        if self._memo is None:
+            self._memo = self._positions()
+        found = set().union(*map(self._memo.__getitem__, set((text or "").lower().split())))
+        return np.sort(np.fromiter(found, np.int64, len(found)))
 
     def score(self, text: str | None) -> float:
         z = self.bias + self.weights[self.features(text)].sum()
