@@ -11,8 +11,10 @@ credits, to a second pass that packs the remainders of many tasks together.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
+import struct
 import uuid
 import zlib
 from collections import defaultdict, deque
@@ -60,7 +62,7 @@ class Encoder:
         if marked := MARKED.fullmatch(piece):
             return self.known[marked[1]] + self.known[marked[2]]
         ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        return b"".join(i.to_bytes(4, "little") for i in ids)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text.
@@ -74,6 +76,12 @@ class Encoder:
         return b"".join(map(self.known.__getitem__, text.replace("\n", " ").split(" ")))
 
 
+@functools.cache
+def _encoder(tokenizer_file: str) -> Encoder:
+    """One encoder per worker process, so that its tasks share the known pieces."""
+    return Encoder(tokenizer_file)
+
+
 class Packer:
     """Fills sequences from the queues of all sources."""
 
@@ -149,7 +157,7 @@ def pack(
     """
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(tokenizer_file), end_id.to_bytes(4, "little")
+        encoder, end = _encoder(tokenizer_file), end_id.to_bytes(4, "little")
         packer = Packer(TaskContext.get().partitionId() << 32, length, mixture)
         for batch in batches:
             for doc_id, source, text in zip(*batch.columns):
