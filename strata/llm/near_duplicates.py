@@ -50,15 +50,6 @@ def _set_id(found: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63)
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in portions(batches):
-        found = [_shingles(t) for t in batch.column(1).to_pylist()]
-        sizes = [len(x) for x in found]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array([_set_id(x) for x in found], pa.int64()), pa.array(sizes, pa.int32())], names=["doc_id", "set_id", "n"]
-        )
-
-
 def _slot(grams: np.ndarray) -> np.ndarray:
     """Where an n-gram is marked as frequent or not."""
     return (grams >> np.uint64(40)).astype(np.int64)
@@ -85,31 +76,28 @@ def _frequent(texts: DataFrame) -> np.ndarray:
     return marks
 
 
-def _index(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """One row per set and n-gram of its indexed part, with its place there."""
+def _describe(every: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """The name and size of each text's set, with the indexed part of its n-grams.
+
+    A task gives the indexed part of equal sets once.
+    """
 
     def rows(batches):
         seen = set()
         for batch in portions(batches):
-            grams, ids, sizes, places = [], [], [], []
-            for text in batch.column(0).to_pylist():
+            ids, sizes, grams, places = [], [], [np.zeros(0, np.uint64)], [0]
+            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 found = _shingles(text)
-                set_id = _set_id(found)
-                if not len(found) or set_id in seen:
-                    continue
-                seen.add(set_id)
-                last = frequent[_slot(found)]
-                kept = np.concatenate([found[~last], found[last]])[: len(found) - -(-PERCENT * len(found) // 100) + 1]
-                grams.append(kept), ids.append(set_id), sizes.append(len(found)), places.append(len(kept))
-            if grams:
-                each = lambda x, t: pa.array(np.repeat(np.array(x, t), places))
-                place = np.concatenate([np.arange(k, dtype=np.int32) for k in places])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(grams).view(np.int64)), each(ids, np.int64), each(sizes, np.int32), pa.array(place)],
-                    names=["gram", "set_id", "n", "place"],
-                )
-
-    return texts.select("data").mapInArrow(rows, "gram long, set_id long, n int, place int")
+                ids.append(_set_id(found)), sizes.append(len(found)), places.append(0)
+                if doc_id is not None and len(found) and ids[-1] not in seen:
+                    seen.add(ids[-1])
+                    last = frequent[_slot(found)]
+                    grams.append(np.concatenate([found[~last], found[last]])[: len(found) - -(-PERCENT * len(found) // 100) + 1])
+                    places[-1] = len(grams[-1])
+            index = pa.ListArray.from_arrays(pa.array(np.cumsum(places), pa.int32()), pa.array(np.concatenate(grams).view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()), index], names=["doc_id", "set_id", "n", "grams"])
+
+    return every.mapInArrow(rows, "doc_id long, set_id long, n int, grams array<long>")
 
 
 def _can_match(a: str, b: str) -> Column:
@@ -143,7 +131,7 @@ def _multiply(pairs: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
 def _links(pairs: DataFrame, described: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) that reach the threshold, by exact overlap counts.
 
-    Pairs around one set form blocks of at most ``BLOCK_PAIRS`` pairs. Each
+    Pairs around one set form blocks of about ``BLOCK_PAIRS`` pairs at most. Each
     row of the incidence matrix is built once, for the sets in question only,
     and goes to the blocks that need it.
     """
@@ -157,9 +145,12 @@ def _links(pairs: DataFrame, described: DataFrame, texts: DataFrame) -> DataFram
     ends = pairs.select(F.col("a").alias("v"), F.col("b").alias("w")).union(pairs.select("b", "a"))
     lowest = ends.groupBy("v").agg(F.min(F.least("v", "w")).alias("low"))
     around = pairs.join(lowest.select(F.col("v").alias("a"), "low"), "a").join(lowest.select(F.col("v").alias("b"), F.col("low").alias("other")), "b")
-    place = F.row_number().over(Window.partitionBy("low").orderBy("a", "b"))
-    around = around.select("a", "b", F.least("low", "other").alias("low")).withColumn("block", F.xxhash64("low", F.floor(place / BLOCK_PAIRS)))
-    around = settings.materialize(around.select("a", "b", "block"), f"near-duplicates-{uuid.uuid4().hex[:12]}", "blocks")[0]
+    run = f"near-duplicates-{uuid.uuid4().hex[:12]}"
+    around = settings.materialize(around.select("a", "b", F.least("low", "other").alias("low")), run, "around")[0]
+    large = around.groupBy("low").agg(F.ceil(F.count("*") / BLOCK_PAIRS).alias("parts")).where("parts > 1")
+    part = F.pmod(F.xxhash64("a", "b"), F.coalesce("parts", F.lit(1)))
+    around = around.join(checked(large), "low", "left").select("a", "b", F.xxhash64("low", part).alias("block"))
+    around = settings.materialize(around, run, "blocks")[0]
     needed = around.select("block", F.explode(F.array("a", "b")).alias("set_id")).groupBy("set_id").agg(F.collect_set("block").alias("blocks"))
     one_text = described.where("doc_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     needed = needed.join(one_text, "set_id").groupBy("doc_id").agg(F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("blocks"))
@@ -184,12 +175,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     run = f"near-duplicates-{uuid.uuid4().hex[:12]}"
     store = lambda df, name: settings.materialize(df, run, name)[0]
     every = docs.select(F.col("doc_id").cast("long"), utf8("text").alias("data"))
-    described = store(every.mapInArrow(_describe, "doc_id long, set_id long, n int"), "described")
     texts = every.where(F.col("doc_id").isNotNull())
+    described = store(_describe(every, _frequent(texts)), "described")
+    index = described.select("set_id", "n", F.posexplode("grams").alias("place", "gram"))
 
     by_gram = Window.partitionBy("gram").orderBy("n", "set_id")
     own = F.col("set_id")
-    shared = _index(texts, _frequent(texts)).withColumns({"before": F.lag("set_id").over(by_gram), "after": F.lead("set_id").over(by_gram)})
+    shared = index.withColumns({"before": F.lag("set_id").over(by_gram), "after": F.lead("set_id").over(by_gram)})
     shared = store(shared.where((F.col("before") != own) | (F.col("after") != own)).drop("before", "after").distinct(), "shared")
 
     earlier = F.array(*[F.lag(F.struct("set_id", "n", "place"), k).over(by_gram) for k in DISTANCES])

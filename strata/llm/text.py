@@ -61,9 +61,6 @@ class Memo(dict):
         return value
 
 
-_hashes = Memo(xxhash.xxh3_64_intdigest, 200_000)
-
-
 def words(text: bytes) -> list[bytes]:
     """The words of a text, A-Z lower-cased."""
     return text.lower().split()
@@ -71,7 +68,7 @@ def words(text: bytes) -> list[bytes]:
 
 def hash_words(found: list[bytes]) -> np.ndarray:
     """64-bit hashes of words, in order."""
-    return np.fromiter(map(_hashes.__getitem__, found), np.uint64, len(found))
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))
 
 
 def mix(h: np.ndarray) -> np.ndarray:
