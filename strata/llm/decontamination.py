@@ -110,7 +110,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``; ``benchmark`` has ``item_id`` and
     ``text``. Returns ``doc_id``, ``item_id``, ``at`` (a word near which the
     item lies), ``score``, ``question_overlap`` and ``answer_overlap``, once
-    per text and item, for the best-scoring passage.
+    per text and item, for the best-scoring passage that holds it.
 
     Null and wordless texts and items match nothing; of items that repeat an
     id, the greatest text counts. Repeated texts are returned each under
@@ -131,14 +131,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             for batch in batches:
                 kept = []
                 for doc_id, data in zip(*(c.to_pylist() for c in batch.columns)):
-                    text, best = words(data), {}
+                    text, passages = words(data), defaultdict(dict)
                     for item, at, score in index.search(text):
-                        if score > best.get(item, (0, 0))[0]:
-                            best[item] = score, at
-                    for item, (score, at) in best.items():
-                        question, answer = index.verify(item, text, at)
-                        if min(question, answer) >= OVERLAP:
-                            kept.append((doc_id, item, at, score, question, answer))
+                        passages[item][at] = max(score, passages[item].get(at, 0))
+                    for item, scores in passages.items():
+                        for at in sorted(scores, key=scores.get, reverse=True):
+                            question, answer = index.verify(item, text, at)
+                            if min(question, answer) >= OVERLAP:
+                                kept.append((doc_id, item, at, scores[at], question, answer))
+                                break
                 types = [pa.int64()] * 3 + [pa.float64()] * 3
                 names = [c.split()[0] for c in schema.split(", ")]
                 yield pa.RecordBatch.from_arrays([pa.array([k[i] for k in kept], t) for i, t in enumerate(types)], names=names)

@@ -29,3 +29,11 @@ def test_a_question_without_its_answer_is_no_leak(spark):
     df = spark.createDataFrame([(1, " ".join(question + ["x"] * 50)), (2, " ".join(question + answer))], "doc_id long, text string")
     bench = spark.createDataFrame([(5, " ".join(question) + ". " + " ".join(answer)), (6, "other words here")], "item_id long, text string")
     assert [(r.doc_id, r.item_id) for r in find_leaks(df, bench).collect()] == [(2, 5)]
+
+
+def test_a_partial_quote_does_not_hide_a_later_copy(spark):
+    item = [f"w{i}" for i in range(50)] + ["end."] + [f"a{i}" for i in range(20)]
+    copy = item[:20] + ["changed"] + item[21:]
+    df = spark.createDataFrame([(1, " ".join(item[:48] + ["x"] * 500 + copy)), (2, " ".join(item[:48] + ["x"] * 500))], "doc_id long, text string")
+    bench = spark.createDataFrame([(5, " ".join(item)), (6, "other words here")], "item_id long, text string")
+    assert [(r.doc_id, r.item_id) for r in find_leaks(df, bench).collect()] == [(1, 5)]
