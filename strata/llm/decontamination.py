@@ -27,6 +27,7 @@ HALF = 48  # words by which passages advance; a passage has twice as many
 BLOCKS = 32
 SCORE = 0.5  # share of an item's own score that a passage must reach
 OVERLAP = 0.75  # share of the question's and of the answer's words that a text must hold
+SHORTEST = 4  # words of a question or an answer, so that one changed word leaves OVERLAP
 K1, B = 1.2, 0.75
 MARKS = b".,;:?!\"'()[]|*#$%&"
 INDEX_CHARS = 8_000_000  # text of the items in one index; more items make more indexes
@@ -37,13 +38,17 @@ def words(text: bytes) -> list[bytes]:
     return text.decode(errors="replace").lower().encode().split()
 
 
-def split_item(text: bytes) -> tuple[list[bytes], list[bytes]]:
-    """Question and answer: the last sentence answers what comes before it; of
-    a single sentence, the last quarter."""
+def split_item(text: bytes) -> tuple[list[bytes], int, int]:
+    """An item's words, where its question ends and where its answer starts.
+
+    The last sentence answers what comes before it; of a single sentence, the
+    last quarter. Either part takes in words of the other until it has
+    ``SHORTEST``, as a single changed word would else hide a copy.
+    """
     found = words(text)
     ends = [i + 1 for i, w in enumerate(found[:-1]) if w[-1:] in b".?!:"]
     cut = ends[-1] if ends else len(found) - max(1, len(found) // 4)
-    return found[:cut], found[cut:]
+    return found, max(cut, SHORTEST), max(min(cut, len(found) - SHORTEST), 0)
 
 
 class Index:
@@ -51,7 +56,7 @@ class Index:
 
     def __init__(self, items: list[tuple[int, bytes]]):
         self.items = {i: split_item(text) for i, text in items}
-        pieces = [(i, w[at : at + HALF]) for i, (q, a) in self.items.items() for w in [q + a] for at in range(0, max(len(w) - HALF // 2, 1), HALF)]
+        pieces = [(i, w[at : at + HALF]) for i, (w, _, _) in self.items.items() for at in range(0, max(len(w) - HALF // 2, 1), HALF)]
         pieces = sorted((p for p in pieces if p[1]), key=lambda p: len(set(p[1])))
         held = Counter(w for _, piece in pieces for w in set(piece))
         mean = sum(len(p) for _, p in pieces) / max(len(pieces), 1)
@@ -95,13 +100,13 @@ class Index:
     def verify(self, item: int, text: list[bytes], at: int) -> tuple[float, float]:
         """Shares of the question's and the answer's words found in order around
         a passage, marks at their ends aside."""
-        question, answer = self.items[item]
-        whole = [w.strip(MARKS) for w in question + answer]
+        found, question_end, answer_start = self.items[item]
+        whole = [w.strip(MARKS) for w in found]
         near = [w.strip(MARKS) for w in text[max(0, at - len(whole)) : at + 2 * HALF + len(whole)]]
         held = np.zeros(len(whole), bool)
         for m in SequenceMatcher(None, whole, near, autojunk=False).get_matching_blocks():
             held[m.a : m.a + m.size] = True
-        return float(held[: len(question)].mean()) if question else 1.0, float(held[len(question) :].mean()) if answer else 1.0
+        return float(held[:question_end].mean()), float(held[answer_start:].mean())
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -37,3 +37,12 @@ def test_a_partial_quote_does_not_hide_a_later_copy(spark):
     df = spark.createDataFrame([(1, " ".join(item[:48] + ["x"] * 500 + copy)), (2, " ".join(item[:48] + ["x"] * 500))], "doc_id long, text string")
     bench = spark.createDataFrame([(5, " ".join(item)), (6, "other words here")], "item_id long, text string")
     assert [(r.doc_id, r.item_id) for r in find_leaks(df, bench).collect()] == [(1, 5)]
+
+
+def test_one_changed_word_in_a_short_part_hides_no_copy(spark):
+    long = [f"q{i}" for i in range(30)]
+    items = {5: long + ["sum?", "twelve"], 6: ["why?", *(f"r{i}" for i in range(30))]}
+    texts = {1: long + ["sum?", "dozen"], 2: ["how?", *items[6][1:]], 3: long[:20] + ["sum?", "twelve"]}
+    rows = lambda of: [(i, " ".join(w)) for i, w in of.items()]
+    df, bench = spark.createDataFrame(rows(texts), "doc_id long, text string"), spark.createDataFrame(rows(items), "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(df, bench).collect()} == {(1, 5), (2, 6)}
