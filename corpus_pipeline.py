@@ -22,10 +22,11 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents written in a language; those without any letter go."""
+    """Documents written in a language; those without any letter go, and those
+    that no language with labelled documents describes."""
     model = language_id.train(docs, F.lit(True))
     found = language_id.identify_texts(docs, model, "__language")
-    return found.where(F.col("__language.lang") != language_id.UNKNOWN).drop("__language")
+    return found.where("__language.written").drop("__language")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -24,6 +24,8 @@ from strata.llm.text import Memo, remainder
 SAMPLE_ROWS = 8000  # labelled texts read for the references
 REFERENCE_CHARS = 40_000  # longest reference of a language
 UNKNOWN = "und"
+SHORTEST_PHRASE = 1.25  # mean characters of a phrase; hex dumps and random letters stay below, texts with whole words above
+FEWEST_PHRASES = 20  # fewer tell too little to say that a text is in no language
 
 
 class SuffixAutomaton:
@@ -80,21 +82,32 @@ class Identifier:
     def _costs(self):
         """Bits per word and language; automata are built once per worker."""
         if self._memo is None:
-            built = [(SuffixAutomaton(r), math.log2(len(r) + 2)) for r in self.references.values()]
+            built = [(SuffixAutomaton(r), self._bits(r)) for r in self.references.values()]
             self._memo = Memo(lambda word: tuple(a.phrases(word) * bits for a, bits in built), 400_000)
         return self._memo
 
-    def identify(self, text: str | None) -> tuple[str, float]:
-        """The language of a whole text and a confidence from 0 to 1: how much
-        dearer, in proportion, the second-best language describes it."""
+    @staticmethod
+    def _bits(reference: str) -> float:
+        """What one phrase costs."""
+        return math.log2(len(reference) + 2)
+
+    def identify(self, text: str | None) -> tuple[str, float, bool]:
+        """The language of a whole text, a confidence from 0 to 1 (how much
+        dearer, in proportion, the second-best language describes it), and
+        whether the text is in a language at all, as far as references tell."""
         found = (text or "").lower().split()
-        if not self.references or not any(map(str.isalpha, text or "")):
-            return UNKNOWN, 0.0
+        if not any(map(str.isalpha, text or "")):
+            return UNKNOWN, 0.0, False
+        if not self.references:
+            return UNKNOWN, 0.0, True
         costs = self._costs()
         total = np.sum(list(map(costs.__getitem__, found)), axis=0)
         order = np.argsort(total, kind="stable")
         rival = total[order[1]] if len(order) > 1 else 2 * total[order[0]]
-        return list(self.references)[order[0]], float(1 - total[order[0]] / rival) if rival else 0.0
+        lang, reference = list(self.references.items())[order[0]]
+        phrases = total[order[0]] / self._bits(reference)
+        written = phrases < FEWEST_PHRASES or sum(map(len, found)) >= SHORTEST_PHRASE * phrases
+        return lang, float(1 - total[order[0]] / rival) if rival else 0.0, bool(written)
 
 
 def train(docs: DataFrame, learn: Column, sample_rows: int = SAMPLE_ROWS, reference_chars: int = REFERENCE_CHARS) -> Identifier:
@@ -114,16 +127,19 @@ def train(docs: DataFrame, learn: Column, sample_rows: int = SAMPLE_ROWS, refere
 
 
 def identify_texts(docs: DataFrame, model: Identifier, column: str = "language") -> DataFrame:
-    """All columns of ``docs`` with ``column``, a struct of ``lang`` and ``confidence``.
+    """All columns of ``docs`` with ``column``, a struct of ``lang``, ``confidence`` and ``written``.
 
     ``und`` with confidence 0 when the text is null or holds no letter, or
     when no reference could be learned. Ties go to the first language by
-    name. A column of that name in ``docs`` is replaced.
+    name. ``written`` is false for texts without any letter and for those that
+    no reference describes, such as hex dumps; without references, every text
+    with a letter counts as written. A column of that name in ``docs`` is
+    replaced.
     """
 
-    @F.pandas_udf("lang string, confidence double")
+    @F.pandas_udf("lang string, confidence double, written boolean")
     def language(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([model.identify(t) for t in texts], columns=["lang", "confidence"])
+        return pd.DataFrame([model.identify(t) for t in texts], columns=["lang", "confidence", "written"])
 
     return docs.withColumn(column, language(F.coalesce("text", F.lit(""))))
 
