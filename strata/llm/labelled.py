@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 
 import numpy as np
@@ -11,18 +12,41 @@ from pyspark.sql import functions as F
 from strata import settings
 
 
-def sample(rows: DataFrame, limit: int, by: str = "doc_id") -> DataFrame:
-    """About ``limit`` rows, picked by a hash of ``by``; all, if fewer.
+FEWEST_ROWS = 50  # rows of a label that a sample aims at, however many labels there are
+
+
+def shares(counts: dict, limit: int) -> dict:
+    """The share of each label's rows to take, so that about ``limit`` are
+    taken and rare labels keep all they have."""
+    left, found = limit, {}
+    for i, label in enumerate(sorted(counts, key=counts.get)):
+        quota = max(left / (len(counts) - i), FEWEST_ROWS)
+        found[label] = min(1.0, quota / counts[label])
+        left -= found[label] * counts[label]
+    return found
+
+
+def sample(rows: DataFrame, limit: int, label: str, by: str = "doc_id") -> tuple[DataFrame, dict]:
+    """About ``limit`` rows, evenly over the values of ``label``, picked by a
+    hash of ``by``; all, if fewer. Also the share taken of each label's rows.
 
     The choice depends on the rows alone, not on their order or partitions.
     It is stored once in the shared checkpoint folder, as fitting reads it
     more than once.
     """
-    n = rows.count()
-    if n > limit:
-        rows = rows.where(F.pmod(F.xxhash64(by, F.lit(11)), F.lit(1 << 30)) < int(limit / n * (1 << 30)))
+    taken = shares({r[label]: r["count"] for r in rows.groupBy(label).count().collect()}, limit)
+    part = {k: int(share * (1 << 30)) for k, share in taken.items() if share < 1}
+    if part:
+        most = F.create_map(*[F.lit(x) for pair in part.items() for x in pair])[F.col(label)]
+        rows = rows.where(F.pmod(F.xxhash64(by, F.lit(11)), F.lit(1 << 30)) < F.coalesce(most, F.lit(1 << 30)))
     stored, _ = settings.materialize(rows, f"labelled-{uuid.uuid4().hex[:12]}")
-    return stored
+    return stored, taken
+
+
+def bias_shift(taken: dict) -> float:
+    """What to add to the log odds of label 1 learned from a sample, so that
+    they hold for all rows."""
+    return math.log(taken.get(0, 1.0) / taken.get(1, 1.0))
 
 
 def with_label(docs: DataFrame, labels: DataFrame, label: str, learn: Column) -> DataFrame:

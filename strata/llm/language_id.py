@@ -111,12 +111,12 @@ class Identifier:
 
 
 def train(docs: DataFrame, learn: Column, sample_rows: int = SAMPLE_ROWS, reference_chars: int = REFERENCE_CHARS) -> Identifier:
-    """References from about ``sample_rows`` texts with a language, at most
-    ``reference_chars`` characters for each language.
+    """References from about ``sample_rows`` texts, evenly over the languages,
+    at most ``reference_chars`` characters for each language.
 
     A reference holds a language's words by falling frequency, once each.
     """
-    rows = sample(docs.where(learn & F.col("lang").isNotNull()).select("doc_id", "text", "lang"), sample_rows)
+    rows, _ = sample(docs.where(learn & F.col("lang").isNotNull()).select("doc_id", "text", "lang"), sample_rows, "lang")
     each = rows.select("lang", F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).where("word rlike '[\\\\p{L}]'")
     counts = each.groupBy("lang", "word").count()
     order = Window.partitionBy("lang").orderBy(F.desc("count"), "word")

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from strata.llm import language_id, quality, toxicity
+from strata.llm import labelled, language_id, quality, toxicity
 
 # Made-up texts of two invented languages; some hold an invented insult.
 RNG = np.random.default_rng(9)
@@ -67,3 +67,18 @@ def test_languages_and_texts_without_letters(tables):
 def test_phrases_are_longest_matches():
     automaton = language_id.SuffixAutomaton("abcabd")
     assert [automaton.phrases(w) for w in ("abcab", "abdabc", "x", "axb", "")] == [1, 2, 1, 3, 0]
+
+
+def test_rare_labels_are_sampled_whole(spark):
+    rows = spark.range(20_000).selectExpr("id AS doc_id", "if(id % 2000 = 7, 1, 0) AS y")
+    found, taken = labelled.sample(rows, 1000, "y")
+    counts = {r.y: r["count"] for r in found.groupBy("y").count().collect()}
+    assert counts[1] == 10 and 850 < counts[0] < 1130
+    assert np.isclose(labelled.bias_shift(taken), np.log(990 / 19_990))
+    assert labelled.shares({"a": 3, "b": 4}, 10) == {"a": 1, "b": 1}
+
+
+def test_a_rare_language_is_learned(spark):
+    rows = [(i, text("aa"), "aa") for i in range(3000)] + [(3000 + i, text("bb"), "bb") for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language_id.train(docs, F.lit(True), sample_rows=100).identify(text("bb"))[0] == "bb"
