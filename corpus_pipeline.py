@@ -21,6 +21,14 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(near_duplicates.checked(ids.where("doc_id is not null").distinct()), "doc_id", "left_anti").select(docs.columns)
 
 
+def _once(docs: DataFrame) -> DataFrame:
+    """One row per id and text; rows without an id all stay."""
+    counts = docs.where("doc_id is not null").groupBy("doc_id", F.xxhash64("text").alias("text")).count()
+    repeated = near_duplicates.checked(counts.where("count > 1").select("doc_id").distinct())
+    single = docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    return single.unionByName(docs.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents written in a language; those without any letter go, and those
     that no language with labelled documents describes."""
@@ -36,9 +44,9 @@ def not_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Of each group of near-duplicates the document with the smallest id."""
+    """Of each group of near-duplicates the document with the smallest id, once."""
     groups = near_duplicates.near_duplicate_groups(docs)
-    return _without(docs, groups.where("doc_id <> component_id").select("doc_id"))
+    return _without(_once(docs), groups.where("doc_id <> component_id").select("doc_id"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
