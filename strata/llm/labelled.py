@@ -49,10 +49,17 @@ def bias_shift(taken: dict) -> float:
     return math.log(taken.get(0, 1.0) / taken.get(1, 1.0))
 
 
-def with_label(docs: DataFrame, labels: DataFrame, label: str, learn: Column) -> DataFrame:
-    """Texts that ``learn`` admits, with their label as ``y`` (0 or 1)."""
+def sample_labelled(docs: DataFrame, labels: DataFrame, label: str, learn: Column, limit: int) -> tuple[DataFrame, dict]:
+    """A sample of the texts that ``learn`` admits, with their label as ``y``
+    (0 or 1), and the share taken of each label's rows.
+
+    Ids are sampled first, so that only the texts picked are moved.
+    """
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).cast("int").alias("y"))
-    return docs.where(learn).select("doc_id", "text").join(known, "doc_id")
+    picked, taken = sample(docs.where(learn).select("doc_id").join(known, "doc_id"), limit, "y")
+    rows = docs.where(learn).select("doc_id", "text").join(F.broadcast(picked.distinct()), "doc_id")
+    stored, _ = settings.materialize(rows, f"labelled-{uuid.uuid4().hex[:12]}")
+    return stored, taken
 
 
 def fit_logistic(rows: list[np.ndarray], y: np.ndarray, scale: np.ndarray, ridge: float = 1e-3, steps: int = 400) -> tuple[np.ndarray, float]:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.labelled import bias_shift, sample, with_label
+from strata.llm.labelled import bias_shift, sample_labelled
 from strata.llm.text import hash_words, mix, remainder, words
 
 BUCKETS, FACTORS = 2048, 8
@@ -95,7 +95,7 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column, sample_rows: int =
             x = [inputs(text).astype(np.float16).tobytes() for text in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.binary()), batch.column(1)], names=["x", "y"])
 
-    rows, taken = sample(with_label(docs, labels, "quality", learn), sample_rows, "y")
+    rows, taken = sample_labelled(docs, labels, "quality", learn, sample_rows)
     data = rows.select(F.coalesce("text", F.lit("")).cast("binary"), "y").mapInArrow(vectors, "x binary, y int").toArrow()
     x = np.frombuffer(b"".join(data["x"].to_pylist()), np.float16).reshape(-1, len(inputs(b""))).astype(np.float32)
     model = FactorisationMachine(x.shape[1])

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.labelled import bias_shift, fit_logistic, sample, with_label
+from strata.llm.labelled import bias_shift, fit_logistic, sample_labelled
 from strata.llm.text import Memo, remainder
 
 SIZES = range(3, 8)
@@ -86,7 +86,7 @@ def train(docs: DataFrame, labels: DataFrame, learn: Column, sample_rows: int =
     Labels other than 0 and 1 are ignored; of repeated labels the highest
     counts. Without labelled texts every text scores one half.
     """
-    rows, taken = sample(with_label(docs, labels, "toxic", learn), sample_rows, "y")
+    rows, taken = sample_labelled(docs, labels, "toxic", learn, sample_rows)
     sums = rows.select("text", "y").mapInArrow(_counts, "bucket long, clean long, toxic long")
     counts = sums.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     totals = rows.agg(F.count_if(F.col("y") == 0), F.count_if(F.col("y") == 1)).first()
