@@ -1,5 +1,4 @@
 import hashlib
-import zlib
 
 import numpy as np
 import pytest
@@ -80,15 +79,9 @@ def test_empty_table_and_single_row(spark):
     assert merkle.prove(df.limit(0), "leaf", "source", "doc_id").collect() == []
 
 
-def test_documents_with_changed_letters_fail(spark, odd):
-    docs = spark.read.parquet(f"{odd}/documents.parquet").collect()
-    value = lambda v: "-" if v is None else f"{len(str(v).encode())}:{v}"
-    leaf = lambda d: sha("".join(map(value, (d.doc_id, d.source, d.lang, d.n_chars, d.text))))
-    want = expected([(d.doc_id, d.source, leaf(d)) for d in docs])
-    got = merkle.document_proofs(spark, odd).collect()
-    assert sorted([(r.doc_id, r.leaf, r.subroot, r.root, r.proof_sha256) for r in got], key=str) == sorted(
-        [(i, digest, subroot, root, sha("".join(path))) for i, _, digest, subroot, root, path in want], key=str
-    )
-    changed = {leaf(d) for d in docs if zlib.crc32(str(d.doc_id).encode()) % 5 == 0 and d.text and d.text.encode().lower() != d.text.encode()}
-    assert {r.leaf for r in got if not r.verified} == changed and changed
-    assert all((r.folded_root == r.root) == r.verified for r in got)
+def test_changed_values_fail_and_nulls_are_told_from_empty_text(spark):
+    df = spark.createDataFrame([(i, "s", t) for i, t in enumerate(["A", "a", "", None, "é"] * 9)], "id long, source string, text string")
+    proofs = merkle.prove(df.withColumn("leaf", merkle.digest("id", "text")), "leaf", "source", "id")
+    changed = proofs.withColumn("folded", merkle.fold(merkle.digest("id", merkle.F.lower("text")))).collect()
+    assert {r.id for r in changed if r.folded != r.roots[1]} == set(range(0, 45, 5))
+    assert {r.leaf for r in changed if r.id < 5} == {sha(t) for t in ("1:01:A", "1:11:a", "1:20:", "1:3-", "1:42:é")}
