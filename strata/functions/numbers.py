@@ -14,23 +14,25 @@ from pyspark.sql import types as T
 from strata.functions.text import col_of, strip
 
 
-
-def number_pattern(decimal: str, group: str | None) -> str:
-    """Pattern of a number with this decimal mark and optional grouping in threes."""
-    fraction = f"({re.escape(decimal)}[0-9]+)?$"
-    grouped = f"^[0-9]{{1,3}}({re.escape(group)}[0-9]{{3}})+{fraction}|" if group else ""
-    return f"{grouped}^[0-9]+{fraction}"
+def number_pattern(decimal: str | None, group: str | None) -> str:
+    """Pattern of a number, negative or not, with this decimal mark (a whole
+    number without one) and optional grouping in threes. It ends at the end of
+    the text, not before a final line break."""
+    fraction = rf"({re.escape(decimal)}[0-9]+)?\z" if decimal else r"\z"
+    grouped = f"^-?[0-9]{{1,3}}({re.escape(group)}[0-9]{{3}})+{fraction}|" if group else ""
+    return f"{grouped}^-?[0-9]+{fraction}"
 
 
 # A number written with a decimal comma and optional dot grouping:
 # "54,79", "1.234,56", "1.234", "1234".
 LOCALE_NUMBER = number_pattern(",", ".")
 # Plain digits, as in the complaint counts.
-PLAIN_INTEGER = r"^[0-9]+$"
+PLAIN_INTEGER = r"^[0-9]+\z"
 # A number with a decimal point, as in ratings ("3.8", "77.0", "4").
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 INDEX_TYPE = T.DecimalType(18, 2)
+WHOLE_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
 def _checked(text: Column, valid: Column, value: Column, dtype, on_error: str) -> Column:
@@ -49,15 +51,20 @@ def _checked(text: Column, valid: Column, value: Column, dtype, on_error: str) -
 
 def parse_number(c, dtype=INDEX_TYPE, on_error: str = "null", decimal: str = ",", group: str | None = ".") -> Column:
     """Parse text like ``1.234,56`` into ``dtype``; ``decimal`` and ``group``
-    are the marks it is written with.
+    are the marks it is written with. Integer types accept no decimal mark.
 
     Surrounding white space is ignored; blank is null. Text that does not
     look like such a number is null, or fails the job with ``on_error="fail"``.
     """
     text = strip(c)
+    pattern = number_pattern(None if isinstance(dtype, WHOLE_TYPES) else decimal, group)
+    return _checked(text, text.rlike(pattern), plain_number(text, decimal, group).try_cast(dtype), dtype, on_error)
+
+
+def plain_number(text: Column, decimal: str, group: str | None) -> Column:
+    """Number text with its grouping marks dropped and a point as decimal mark."""
     digits = F.replace(text, F.lit(group), F.lit("")) if group else text
-    canonical = F.replace(digits, F.lit(decimal), F.lit("."))
-    return _checked(text, text.rlike(number_pattern(decimal, group)), canonical.try_cast(dtype), dtype, on_error)
+    return F.replace(digits, F.lit(decimal), F.lit("."))
 
 
 def to_number(c, dtype=T.DoubleType(), on_error: str = "null", pattern: str | None = None) -> Column:
@@ -69,8 +76,8 @@ def to_number(c, dtype=T.DoubleType(), on_error: str = "null", pattern: str | No
     if isinstance(dtype, str):
         dtype = T._parse_datatype_string(dtype)
     if pattern is None:
-        integral = isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
-        pattern = r"^-?[0-9]+$" if integral else PLAIN_DECIMAL
+        integral = isinstance(dtype, WHOLE_TYPES)
+        pattern = r"^-?[0-9]+\z" if integral else PLAIN_DECIMAL
     text = strip(c)
     return _checked(text, text.rlike(pattern), text.try_cast(dtype), dtype, on_error)
 

@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata import schemas, settings
 from strata.plans import crosswalk as crosswalk_plans
-from strata.plans import matching, medallion, reports, resolution, staging, storage
+from strata.plans import (
+    forecasts, institutions, matching, medallion, number_fields, reconciliation, releases, reports, resolution, staging, storage, trusted,
+)
 from strata.plans import raw as raw_plans
 from strata.plans.inputs import Inputs
 from strata.sinks.files import write_json_map
@@ -360,3 +362,42 @@ def restatement_impact(spark: SparkSession, root: str) -> DataFrame:
 def segment_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Per registry segment: banks, rated banks, mean rating and mean complaint index."""
     return reports.segment_ratings(_in(spark, root).delivery)
+
+
+# ---------------------------------------------------------------- review and planning
+
+def delivery_release_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Banks whose delivery figures the newest complaint file changes, old beside new."""
+    i = _in(spark, root)
+    complaints = trusted.clean_complaints(i.raw_complaints, keep=(schemas.C_SOURCE,))
+    return releases.release_diff(i.banks, complaints, releases.newest_file(i.raw_complaints))
+
+
+def validate_number_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Missing and unreadable values and the range of every number field;
+    unreadable values are stored in ``quarantine.number_fields``."""
+    i = _in(spark, root)
+    return number_fields.validate(
+        {
+            extracts.COMPLAINT_EXTRACTS: i.raw_complaints,
+            extracts.EMPLOYER_RATINGS: i.extract(extracts.EMPLOYER_RATINGS),
+            extracts.EMPLOYER_RATINGS_ALT: i.extract(extracts.EMPLOYER_RATINGS_ALT),
+        }
+    )
+
+
+def forecast_quarter_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Each institution's complaint total of the latest quarter, forecast from earlier ones, beside the actual one."""
+    return forecasts.forecast_latest(quarterly_totals_by_institution(spark, root))
+
+
+def institution_master(spark: SparkSession, root: str) -> DataFrame:
+    """One row per real institution: its ids, names, complaints and employee ratings."""
+    i = _in(spark, root)
+    return institutions.master_records(name_entity_resolution(spark, root), i.crosswalk, i.complaints, i.employers)
+
+
+def registry_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Bank extract against registry responses, id by id."""
+    i = _in(spark, root)
+    return reconciliation.reconcile(i.banks, reconciliation.official_records(i.extract(extracts.REGISTRY_PAGES)))

@@ -10,16 +10,12 @@ from strata.operators.frames import require
 from strata.plans.sql_common import REGISTRY_RECORDS_SQL
 
 
-def flatten_responses(pages: DataFrame) -> DataFrame:
+def flatten_responses(pages: DataFrame, fields: tuple[str, ...] = ("codigoCNPJ8", "nomeEntidadeInteresse")) -> DataFrame:
     """One row per record of each page's ``value`` array, with its page and
     0-based position. Records are copied unchanged; empty arrays give no rows.
     """
-    return pages.select("page_id", F.posexplode("value").alias("position", "rec")).select(
-        "page_id",
-        "position",
-        F.col("rec.codigoCNPJ8").alias("codigoCNPJ8"),
-        F.col("rec.nomeEntidadeInteresse").alias("nomeEntidadeInteresse"),
-    )
+    records = pages.select("page_id", F.posexplode("value").alias("position", "rec"))
+    return records.select("page_id", "position", *[F.col(f"rec.{f}").alias(f) for f in fields])
 
 
 def usable_records(records: DataFrame) -> DataFrame:

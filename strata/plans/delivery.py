@@ -10,7 +10,9 @@ group's row, column by column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata import schemas
@@ -38,7 +40,12 @@ def group_rows(complaints: DataFrame) -> DataFrame:
     return complaints.filter(F.col(schemas.C_TYPE) == F.lit(schemas.TYPE_GROUP))
 
 
-def complaint_rollups(complaints: DataFrame, extra_keys: tuple[str, ...] = (), types: tuple[str, ...] = (schemas.TYPE_SINGLE, schemas.TYPE_GROUP)) -> DataFrame:
+def complaint_rollups(
+    complaints: DataFrame,
+    extra_keys: tuple[str, ...] = (),
+    types: tuple[str, ...] = (schemas.TYPE_SINGLE, schemas.TYPE_GROUP),
+    metrics: Mapping[str, Column] | None = None,
+) -> DataFrame:
     """Metrics of single-institution rows per padded id and of banking-group
     rows per group name, from one aggregation over one scan.
 
@@ -46,18 +53,21 @@ def complaint_rollups(complaints: DataFrame, extra_keys: tuple[str, ...] = (), t
     ``by_type`` then splits the result on ``__kind``, an aggregate output
     (not a grouping key), so the split is not pushed below the aggregation:
     both splits keep the same plan under the exchange, which Spark computes
-    once and reuses. ``types`` narrows the scan when only one is needed.
+    once and reuses. ``types`` narrows the scan when only one is needed;
+    ``metrics`` replaces the three delivery figures by other aggregates.
     """
+    metrics = metrics or {
+        "total_reclamacoes": F.sum(count_value(schemas.C_TOTAL)),
+        "indice_medio": mean_of(schemas.C_INDEX),
+        "trimestres_com_reclamacao": F.count(F.col(schemas.C_QUARTER)),
+    }
     kinds = complaints.filter(F.col(schemas.C_TYPE).isin(*types))
     key = F.when(F.col(schemas.C_TYPE) == schemas.TYPE_SINGLE, F.col(schemas.C_ID)).otherwise(
         group_name_key(schemas.C_NAME)
     )
     kind = F.when(F.col(schemas.C_TYPE) == schemas.TYPE_SINGLE, F.lit(1)).otherwise(F.lit(2))
     return kinds.groupBy(key.alias("__key"), F.col(schemas.C_TYPE), *[F.col(k) for k in extra_keys]).agg(
-        F.max(kind).alias("__kind"),
-        F.sum(count_value(schemas.C_TOTAL)).alias("total_reclamacoes"),
-        mean_of(schemas.C_INDEX).alias("indice_medio"),
-        F.count(F.col(schemas.C_QUARTER)).alias("trimestres_com_reclamacao"),
+        F.max(kind).alias("__kind"), *[value.alias(name) for name, value in metrics.items()]
     ).drop(schemas.C_TYPE)
 
 
@@ -102,7 +112,7 @@ def deliver_banks(banks: DataFrame, employers: DataFrame, complaints: DataFrame)
     return project(out, schemas.DELIVERY_COLUMNS)
 
 
-def _summary_sql(key: str, key_name: str, where: str) -> str:
+def summary_sql(key: str, key_name: str, where: str) -> str:
     return (
         f"SELECT {key} AS {key_name}, sum({count_value_sql('Quantidade_total_de_reclamacoes')}) AS total_reclamacoes, "
         f"{mean_sql('Indice')} AS indice_medio, count(Trimestre) AS trimestres_com_reclamacao "
@@ -111,8 +121,8 @@ def _summary_sql(key: str, key_name: str, where: str) -> str:
 
 
 
-BY_INSTITUTION_CTE = _summary_sql("CNPJ_IF", "CNPJ", f"Tipo = '{schemas.TYPE_SINGLE}'")
-BY_GROUP_CTE = _summary_sql(group_key_sql("Instituicao_financeira"), "nome_join", f"Tipo = '{schemas.TYPE_GROUP}'")
+BY_INSTITUTION_CTE = summary_sql("CNPJ_IF", "CNPJ", f"Tipo = '{schemas.TYPE_SINGLE}'")
+BY_GROUP_CTE = summary_sql(group_key_sql("Instituicao_financeira"), "nome_join", f"Tipo = '{schemas.TYPE_GROUP}'")
 
 DELIVERY_BANKS_CTE = f"""
 SELECT b.CNPJ, b.Segmento, b.Nome, e.employer_name, e.Geral, e.Cultura_e_valores,

@@ -61,31 +61,31 @@ def resolve_entities(banks: DataFrame, crosswalk: DataFrame, complaints: DataFra
     return connected_components(edges, lone)
 
 
-def _entity_key_sql(x: str) -> str:
+def entity_key_sql(x: str) -> str:
     from strata.plans.sql_common import strip_sql
 
     k = strip_sql(f"regexp_replace(replace({x}, '{schemas.PRUDENTIAL_SUFFIX}', ''), '{schemas.GROUP_TAG_PATTERN}', '', 'g')")
     return f"(CASE WHEN {k} <> '' AND {k} <> '{schemas.NOT_REPORTED}' THEN {k} END)"
 
 
-def _resolution_sql() -> str:
+def _entity_ctes_sql() -> str:
     from strata.plans.delivery import DELIVERY_CTES
     from strata.plans.sql_common import pad8_sql, with_ctes
 
     body = f"""
 , edges AS (
   SELECT DISTINCT src, dst FROM (
-    SELECT 'id:' || CNPJ AS src, 'name:' || {_entity_key_sql('Nome')} AS dst FROM trusted_banks
-    UNION ALL SELECT 'id:' || {pad8_sql('CNPJ')}, 'name:' || {_entity_key_sql('Nome_DePara')} FROM crosswalk
-    UNION ALL SELECT 'id:' || CNPJ_IF, 'name:' || {_entity_key_sql('Instituicao_financeira')} FROM trusted_complaints
+    SELECT 'id:' || CNPJ AS src, 'name:' || {entity_key_sql('Nome')} AS dst FROM trusted_banks
+    UNION ALL SELECT 'id:' || {pad8_sql('CNPJ')}, 'name:' || {entity_key_sql('Nome_DePara')} FROM crosswalk
+    UNION ALL SELECT 'id:' || CNPJ_IF, 'name:' || {entity_key_sql('Instituicao_financeira')} FROM trusted_complaints
       WHERE Tipo = '{schemas.TYPE_SINGLE}' AND CNPJ_IF <> '{schemas.NOT_APPLICABLE}'
-    UNION ALL SELECT 'id:' || {pad8_sql('CNPJ')}, 'name:' || {_entity_key_sql('Nome')} FROM employer_ratings_alt
+    UNION ALL SELECT 'id:' || {pad8_sql('CNPJ')}, 'name:' || {entity_key_sql('Nome')} FROM employer_ratings_alt
   ) WHERE src IS NOT NULL AND dst IS NOT NULL
 ),
 nodes AS (
   SELECT src AS node FROM edges UNION SELECT dst FROM edges
-  UNION SELECT 'name:' || {_entity_key_sql('Instituicao_financeira')} FROM trusted_complaints
-    WHERE Tipo = '{schemas.TYPE_GROUP}' AND {_entity_key_sql('Instituicao_financeira')} IS NOT NULL
+  UNION SELECT 'name:' || {entity_key_sql('Instituicao_financeira')} FROM trusted_complaints
+    WHERE Tipo = '{schemas.TYPE_GROUP}' AND {entity_key_sql('Instituicao_financeira')} IS NOT NULL
 ),
 sym AS (SELECT src AS a, dst AS b FROM edges UNION SELECT dst, src FROM edges),
 reach(node, other) AS (
@@ -93,10 +93,14 @@ reach(node, other) AS (
   UNION SELECT r.node, s.b FROM reach r JOIN sym s ON s.a = r.other
 ),
 labels AS (SELECT node, min(other) AS component FROM reach GROUP BY node)
-SELECT node, component, count(*) OVER (PARTITION BY component) AS component_size FROM labels
 """
     sql = with_ctes("SELECT 1", **DELIVERY_CTES).replace("WITH ", "WITH RECURSIVE ", 1)
     return sql[: sql.rindex("SELECT 1")].rstrip() + body
 
 
-NAME_ENTITY_RESOLUTION_SQL = _resolution_sql()
+# Common table expressions that end with ``labels``: each node's component.
+ENTITY_CTES_SQL = _entity_ctes_sql().rstrip()
+
+NAME_ENTITY_RESOLUTION_SQL = (
+    f"{ENTITY_CTES_SQL}\nSELECT node, component, count(*) OVER (PARTITION BY component) AS component_size FROM labels"
+)
