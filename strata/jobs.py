@@ -257,8 +257,9 @@ def medallion_restart(spark: SparkSession, root: str, stop_after: int = 5) -> Da
 def staging_banks(spark: SparkSession, root: str) -> DataFrame:
     """Typed staging load of the registry, appended to the staging table;
     returns this run's rows."""
-    i = _in(spark, root)
-    stored = staging.append_staged(staging.stage_banks(i.raw_banks), "stg_bancos", staging.new_load_id())
+    load_id = staging.new_load_id()
+    stored = staging.append_staged(staging.stage_banks(_in(spark, root).raw_banks), "stg_bancos", load_id)
+    staging.finish_load(spark, load_id)
     return stored.select(*schemas.BANK_COLUMNS)
 
 
@@ -283,29 +284,25 @@ def enriched_complaints(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def typed_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The typed rows of banks, employers and complaints."""
+    i = _in(spark, root)
+    employers = staging.stage_employers(i.raw_employers, i.extract(extracts.EMPLOYER_RATINGS_ALT))
+    return staging.stage_banks(i.raw_banks), employers, staging.stage_complaints(i.raw_complaints)
+
+
 def staging_load(spark: SparkSession, root: str) -> DataFrame:
     """The typed staging flow: append the three staging tables, read this
     run's rows back, append the enriched complaints; one row per table with
-    the rows this run appended. A failing step stops the flow."""
-    i = _in(spark, root)
-    load_id = staging.new_load_id()
-    banks = staging.append_staged(staging.stage_banks(i.raw_banks), "stg_bancos", load_id)
-    employers = staging.append_staged(
-        staging.stage_employers(i.raw_employers, i.extract(extracts.EMPLOYER_RATINGS_ALT)), "stg_empregados", load_id
-    )
-    complaints = staging.append_staged(staging.stage_complaints(i.raw_complaints), "stg_reclamacoes", load_id)
-    final = staging.append_staged(
-        staging.enrich_complaints(complaints, banks, employers), "tb_final_bancos_reclamacoes", load_id
-    )
-    return staging.staging_counts(
-        spark,
-        [
-            ("stg_bancos", banks),
-            ("stg_empregados", employers),
-            ("stg_reclamacoes", complaints),
-            ("tb_final_bancos_reclamacoes", final),
-        ],
-    )
+    the rows this run appended. Readers see all four tables of a load once it
+    has finished."""
+    return staging.run_load(*typed_inputs(spark, root))
+
+
+def staging_restart(spark: SparkSession, root: str, stop_after: int = 2) -> DataFrame:
+    """Rows that readers of the staging tables see after one load, while a
+    second is stopped part way, and after its restart."""
+    return staging.restart_load(*typed_inputs(spark, root), stop_after=stop_after)
 
 
 # ---------------------------------------------------------------- approximate, graph, matching

@@ -1,6 +1,9 @@
 """Jobs that store tables: stored rows against SQL statements, reruns and
 restarts."""
 
+from collections import Counter
+
+import pytest
 
 from strata import jobs
 from strata.plans import medallion, raw, sql_common, staging
@@ -65,3 +68,21 @@ def test_stopped_write_leaves_no_visible_partial_rows(spark, sf001):
     # Old and new rows are the same here, so every table still holds them all.
     assert {t: spark.table(t).count() for t in tables} == before
     assert min(before.values()) > 0
+
+
+@pytest.mark.parametrize("stop_after", range(5))
+def test_readers_see_finished_loads_only(spark, odd, stop_after):
+    assert_same(jobs.staging_restart(spark, odd, stop_after), odd, staging.STAGING_RESTART_SQL)
+
+
+def test_restarted_load_holds_every_row_twice(spark, sf001):
+    inputs = jobs.typed_inputs(spark, sf001)
+    staging.run_load(*inputs, schema="twice")
+    rows = lambda t: Counter(map(tuple, spark.table(f"twice.{t}").drop(staging.LOAD_ID, staging.ORDINAL).collect()))
+    first = {t: rows(t) for t in staging.TABLES}
+    with pytest.raises(staging.LoadStopped):
+        staging.run_load(*inputs, schema="twice", stop_after=3)
+    assert {t: rows(t) for t in staging.TABLES} == first
+    staging.run_load(*inputs, schema="twice")
+    for t in staging.TABLES:
+        assert rows(t) == Counter({row: 2 * n for row, n in first[t].items()})
