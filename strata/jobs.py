@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strata import schemas, settings
 from strata.plans import crosswalk as crosswalk_plans
 from strata.plans import (
-    forecasts, institutions, matching, medallion, number_fields, reconciliation, releases, reports, resolution, staging, storage, trusted,
+    forecasts, institutions, matching, medallion, number_fields, publishing, reconciliation, releases, reports, resolution, staging, storage, trusted,
 )
 from strata.plans import raw as raw_plans
 from strata.plans.inputs import Inputs
@@ -398,3 +398,9 @@ def registry_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Bank extract against registry responses, id by id."""
     i = _in(spark, root)
     return reconciliation.reconcile(i.banks, reconciliation.official_records(i.extract(extracts.REGISTRY_PAGES)))
+
+
+def publish_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the published table ``delivery.delivery_bancos``; returns the rows after every join."""
+    i = _in(spark, root)
+    return publishing.publish_delivery(i.banks, i.employers, i.complaints)

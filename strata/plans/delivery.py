@@ -10,7 +10,7 @@ group's row, column by column.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from strata import schemas
 from strata.functions.text import bank_name_key, group_name_key, strip
 from strata.functions.numbers import count_value
 from strata.operators.aggregates import mean_of
+from strata.operators.counting import rows
 from strata.operators.frames import project
 from strata.operators.joins import join_on_name, join_with_fallback
 from strata.plans.sql_common import (
@@ -89,26 +90,36 @@ def complaints_by_group(complaints: DataFrame) -> DataFrame:
     return by_type(complaint_rollups(complaints, types=(schemas.TYPE_GROUP,)), schemas.TYPE_GROUP, "nome_join")
 
 
-def deliver_banks(banks: DataFrame, employers: DataFrame, complaints: DataFrame) -> DataFrame:
+def unmarked(df: DataFrame, **counts: Column) -> DataFrame:
+    return df
+
+
+def deliver_banks(banks: DataFrame, employers: DataFrame, complaints: DataFrame, mark: Callable[..., DataFrame] = unmarked) -> DataFrame:
     """Banks with ratings (joined by exact name key; a name carried by two
     employers gives two rows) and complaint metrics with group fallback.
 
     Columns: CNPJ, Segmento, Nome, employer_name, the seven ratings,
     reviews_count, match_percent (strings as scraped), total_reclamacoes,
-    indice_medio (double), trimestres_com_reclamacao (bigint).
+    indice_medio (double), trimestres_com_reclamacao (bigint). ``mark`` sees
+    the inputs and the result of every join with the counts to take there
+    (see ``strata.operators.counting``).
     """
+    complaints = mark(complaints, complaints=rows())
     rated = join_on_name(
-        banks,
-        employers,
+        mark(banks, banks=rows()),
+        mark(employers, employers=rows()),
         left_key=bank_name_key("Nome"),
         right_key=strip("Nome"),
         columns=schemas.DELIVERY_RATING_COLUMNS,
         key_name="nome_join",
     )
+    has_rating, has_total = F.col("Geral").isNotNull(), F.col("total_reclamacoes").isNotNull()
+    rated = mark(rated, after_employers=rows(), with_ratings=F.count_if(has_rating))
     rollups = complaint_rollups(complaints)
-    by_id = by_type(rollups, schemas.TYPE_SINGLE, "CNPJ")
-    by_group = by_type(rollups, schemas.TYPE_GROUP, "nome_join")
+    by_id = mark(by_type(rollups, schemas.TYPE_SINGLE, "CNPJ"), institutions=rows())
+    by_group = mark(by_type(rollups, schemas.TYPE_GROUP, "nome_join"), groups=rows())
     out = join_with_fallback(rated, by_id, "CNPJ", by_group, "nome_join", schemas.METRIC_COLUMNS)
+    out = mark(out, after_complaints=rows(), with_complaints=F.count_if(has_total), with_both=F.count_if(has_total & has_rating))
     return project(out, schemas.DELIVERY_COLUMNS)
 
 
