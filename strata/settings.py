@@ -8,6 +8,8 @@ an executor or of the driver's host on a cluster.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import SparkSession
 
 STORAGE_ROOT_KEY = "strata.storage.root"
@@ -79,3 +81,38 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+class OwnFolders:
+    """Folders that this process made for stored tables, and since when each is
+    out of use. Only these are ever removed; what other runs left stays."""
+
+    def __init__(self):
+        self.retired: dict[str, float | None] = {}
+
+    def add(self, path: str) -> str:
+        self.retired[path] = None
+        return path
+
+    def retire(self, *paths: str) -> None:
+        """Mark folders as out of use from now on, if this process made them."""
+        for path in paths:
+            if self.retired.get(path, 0.0) is None:
+                self.retired[path] = time.time()
+
+    def retire_others(self, prefix: str, keep: str) -> None:
+        """Retire all folders whose path starts so, but for the one in use."""
+        self.retire(*[path for path in self.retired if path.startswith(prefix) and path != keep])
+
+    def remove_retired(self, spark: SparkSession, below: str, waiting_seconds: float) -> list[str]:
+        """Remove the folders below a path that fell out of use at least
+        ``waiting_seconds`` ago, so that queries still reading them can end."""
+        limit = time.time() - waiting_seconds
+        gone = [p for p, since in self.retired.items() if since is not None and since <= limit and p.startswith(below.rstrip("/") + "/")]
+        for path in gone:
+            remove_own_folder(spark, path)
+            del self.retired[path]
+        return gone
+
+
+own_folders = OwnFolders()

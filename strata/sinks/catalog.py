@@ -35,7 +35,8 @@ def save_table(df: DataFrame, schema: str, table: str, mode: str = "overwrite")
 
     ``overwrite`` writes the new rows to a folder of their own and then points
     the table there, so readers see all old rows or all new ones, also after
-    a stopped load; earlier folders stay until they are cleared by hand.
+    a stopped load; earlier folders stay until a clean-up (see
+    ``strata.plans.maintenance``).
     ``append`` adds rows, matching columns by name.
     """
     spark = df.sparkSession
@@ -45,15 +46,18 @@ def save_table(df: DataFrame, schema: str, table: str, mode: str = "overwrite")
         df.select([f"`{c}`" for c in spark.table(name).columns]).write.mode("append").insertInto(name)
         return name
     ensure_schema(spark, schema)
-    location = f"{table_location(spark, schema, table)}-{uuid.uuid4().hex}"
+    folders = f"{table_location(spark, schema, table)}-"
+    location = settings.own_folders.add(f"{folders}{uuid.uuid4().hex}")
     df.write.parquet(location)
     columns = lambda frame: [(f.name, f.dataType) for f in frame.schema]
     if spark.catalog.tableExists(f"{schema}.{table}"):
         if columns(spark.table(name)) == columns(df):
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
             spark.catalog.refreshTable(name)
+            settings.own_folders.retire_others(folders, location)
             return name
         # The table is external: only its definition goes, no file.
         spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE {name} ({df.schema.toDDL()}) USING parquet LOCATION '{location}'")
+    settings.own_folders.retire_others(folders, location)
     return name
