@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from strata import schemas, settings
 from strata.plans import crosswalk as crosswalk_plans
 from strata.plans import (
-    forecasts, institutions, matching, medallion, number_fields, publishing, reconciliation, releases, reports, resolution, staging, storage, trusted,
+    forecasts, institutions, matching, medallion, number_fields, panel, publishing, reconciliation, releases, reports, resolution, scorecard,
+    staging, storage, trusted,
 )
 from strata.plans import raw as raw_plans
 from strata.plans.inputs import Inputs
@@ -404,3 +405,19 @@ def publish_delivery(spark: SparkSession, root: str) -> DataFrame:
     """Replace the published table ``delivery.delivery_bancos``; returns the rows after every join."""
     i = _in(spark, root)
     return publishing.publish_delivery(i.banks, i.employers, i.complaints)
+
+
+def complaint_panel(spark: SparkSession, root: str) -> DataFrame:
+    """One corrected record per institution and quarter, restatements applied."""
+    return panel.complaint_panel(_in(spark, root).raw_complaints)
+
+
+def institution_figures_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each institution's complaint figures as they stood after every file."""
+    raw = _in(spark, root).raw_complaints
+    return panel.figures_history(trusted.clean_complaints(raw, keep=(schemas.C_SOURCE,)), raw)
+
+
+def bank_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Every bank's rank within its segment by complaint index and by employee rating."""
+    return scorecard.scorecard(_in(spark, root).delivery)

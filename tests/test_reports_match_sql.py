@@ -3,7 +3,7 @@
 import pytest
 
 from strata import jobs
-from strata.plans import crosswalk, delivery, institutions, number_fields, reconciliation, releases, reports, sql_common
+from strata.plans import crosswalk, delivery, institutions, number_fields, panel, reconciliation, releases, reports, scorecard, sql_common
 from tests.compare import assert_same
 
 CASES = {
@@ -40,6 +40,9 @@ CASES = {
     "search_names": (jobs.search_names, reports.SEARCH_NAMES_SQL),
     "restatement_impact": (jobs.restatement_impact, reports.RESTATEMENT_IMPACT_SQL),
     "segment_ratings": (jobs.segment_ratings, reports.SEGMENT_RATINGS_SQL),
+    "complaint_panel": (jobs.complaint_panel, panel.COMPLAINT_PANEL_SQL),
+    "institution_figures_history": (jobs.institution_figures_history, panel.FIGURES_HISTORY_SQL),
+    "bank_scorecard": (jobs.bank_scorecard, scorecard.BANK_SCORECARD_SQL),
     "delivery_release_diff": (jobs.delivery_release_diff, releases.RELEASE_DIFF_SQL),
     "validate_number_fields": (jobs.validate_number_fields, number_fields.VALIDATE_NUMBER_FIELDS_SQL),
     "institution_master": (jobs.institution_master, institutions.INSTITUTION_MASTER_SQL),
