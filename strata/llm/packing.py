@@ -35,6 +35,7 @@ WAITING_TOKENS = 1 << 20  # tokens queued before sequences are filled
 REMAINDER_TASKS = 64  # tasks whose remainders are packed together
 
 CASE_MATTERS = re.compile("<\\||[\u0300-\u036f]")
+WORD = re.compile("[a-z]+")
 MARKED = re.compile(r"([a-z]+)([.,!]+)")  # marks that end a word are tokens of their own
 
 PIECES = pa.schema([
@@ -61,7 +62,10 @@ class Encoder:
     def _encode(self, piece: str) -> bytes:
         if marked := MARKED.fullmatch(piece):
             return self.known[marked[1]] + self.known[marked[2]]
-        ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        if WORD.fullmatch(piece):  # nothing to normalize or to cut, so the model alone does
+            ids = [token.id for token in self.tokenizer.model.tokenize(piece)]
+        else:
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
@@ -170,20 +174,20 @@ def pack(
             full = sum(p["length"] for p in pieces) == length
             yield _batch([p | ({"ids": None} if full else {"credit": packer.credit[p["source"]]}) for p in pieces])
 
-    def join_remainders(pieces):
-        pieces = pieces.sort_values(["sequence_id", "offset"])
-        packer = Packer((1 << 62) + int(pieces["sequence_id"].iloc[0]), length, mixture)
-        for p in pieces.itertuples():
-            packer.add(None if p.doc_id != p.doc_id else int(p.doc_id), p.source, p.start, p.ids, p.doc_tokens)
-        for (_, source), credit in pieces.groupby(["sequence_id", "source"], dropna=False)["credit"].first().items():
-            packer.credit[source if isinstance(source, str) else None] += credit
-        return _batch([p | {"ids": None} for found in packer.drain(0) for p in found]).to_pandas()
+    def join_remainders(table: pa.Table) -> pa.Table:
+        pieces = sorted(table.to_pylist(), key=lambda p: (p["sequence_id"], p["offset"]))
+        packer = Packer((1 << 62) + pieces[0]["sequence_id"], length, mixture)
+        for p in pieces:
+            packer.add(p["doc_id"], p["source"], p["start"], p["ids"], p["doc_tokens"])
+        for (_, source), credit in {(p["sequence_id"], p["source"]): p["credit"] for p in pieces}.items():
+            packer.credit[source] += credit
+        return pa.Table.from_pylist([p | {"ids": None} for found in packer.drain(0) for p in found], PIECES)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
     spread = rows.repartition(F.xxhash64("doc_id", F.length("text")))
     stored, _ = settings.materialize(spread.mapInArrow(fill, PIECES_DDL), f"packing-{uuid.uuid4().hex[:12]}")
     group = F.shiftright("sequence_id", 32 + REMAINDER_TASKS.bit_length() - 1)
-    joined = stored.where("ids is not null").groupBy(group).applyInPandas(join_remainders, PIECES_DDL)
+    joined = stored.where("ids is not null").groupBy(group).applyInArrow(join_remainders, PIECES_DDL)
     return stored.where("ids is null").unionByName(joined).drop("ids", "credit")
 
 

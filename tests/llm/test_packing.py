@@ -49,3 +49,11 @@ def test_sequences_follow_the_target_mixture():
 
 def test_empty_table(spark):
     assert packing.pack(spark.createDataFrame([], "doc_id long, source string, text string"), FILE).collect() == []
+
+
+def test_ids_stay_exact_beside_null_ids_and_repeated_rows(spark):
+    large = (1 << 60) + 1
+    rows = [(large, "a", "one two", "x"), (None, "a", "three", "x"), (7, None, "four", "x"), (7, None, "four", "x")]
+    df = spark.createDataFrame(rows, "doc_id long, source string, text string, sequence_id string").coalesce(1)
+    got = packing.pack(df, FILE).collect()
+    assert sorted((str(r.doc_id), r.doc_tokens) for r in got) == [(str(large), 3), ("7", 2), ("7", 2), ("None", 2)]
