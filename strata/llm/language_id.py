@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.labelled import sample
-from strata.llm.text import Memo, remainder
+from strata.llm.text import LONG_WORD, remainder
 
 SAMPLE_ROWS = 8000  # labelled texts read for the references
 REFERENCE_CHARS = 40_000  # longest reference of a language
+KNOWN_WORDS = 200_000  # words that a worker remembers
 UNKNOWN = "und"
 SHORTEST_PHRASE = 1.25  # mean characters of a phrase; hex dumps and random letters stay below, texts with whole words above
 FEWEST_PHRASES = 20  # fewer tell too little to say that a text is in no language
@@ -69,27 +70,46 @@ class SuffixAutomaton:
         return count + (state > 0)
 
 
+class PhraseCounts(dict):
+    """How many phrases words need in each language: maps words to rows of a
+    table, remembered up to a fixed number of words."""
+
+    def __init__(self, references: list[str], limit: int = KNOWN_WORDS):
+        super().__init__()
+        self.automata, self.limit = [SuffixAutomaton(r) for r in references], limit
+        self.table = np.zeros((limit, len(references)), np.int32)
+
+    def __missing__(self, word: str) -> int:
+        place = self[word] = len(self)
+        self.table[place] = [a.phrases(word) for a in self.automata]
+        return place
+
+    def total(self, found: list[str]) -> np.ndarray:
+        """Phrases that a text's words need together, by language."""
+        total = np.zeros(len(self.automata), np.int64)
+        for start in range(0, len(found), self.limit):
+            part = found[start : start + self.limit]
+            if len(self) + len(part) > self.limit:
+                self.clear()
+            short = [w for w in part if len(w) <= LONG_WORD]
+            total += self.table[list(map(self.__getitem__, short))].sum(0)
+            for word in part if len(short) < len(part) else ():
+                if len(word) > LONG_WORD:
+                    total += [a.phrases(word) for a in self.automata]
+        return total
+
+
 class Identifier:
     """Parses texts against the references of all languages."""
 
     def __init__(self, references: dict[str, str]):
         self.references = dict(sorted(references.items()))
-        self._memo = None
+        # What one phrase costs.
+        self.bits = np.array([math.log2(len(r) + 2) for r in self.references.values()])
+        self._counts = None
 
     def __getstate__(self):
-        return {"references": self.references, "_memo": None}
-
-    def _costs(self):
-        """Bits per word and language; automata are built once per worker."""
-        if self._memo is None:
-            built = [(SuffixAutomaton(r), self._bits(r)) for r in self.references.values()]
-            self._memo = Memo(lambda word: tuple(a.phrases(word) * bits for a, bits in built), 400_000)
-        return self._memo
-
-    @staticmethod
-    def _bits(reference: str) -> float:
-        """What one phrase costs."""
-        return math.log2(len(reference) + 2)
+        return self.__dict__ | {"_counts": None}
 
     def identify(self, text: str | None) -> tuple[str, float, bool]:
         """The language of a whole text, a confidence from 0 to 1 (how much
@@ -100,14 +120,15 @@ class Identifier:
             return UNKNOWN, 0.0, False
         if not self.references:
             return UNKNOWN, 0.0, True
-        costs = self._costs()
-        total = np.sum(list(map(costs.__getitem__, found)), axis=0)
+        if self._counts is None:  # automata are built once per worker
+            self._counts = PhraseCounts(list(self.references.values()))
+        phrases = self._counts.total(found)
+        total = phrases * self.bits
         order = np.argsort(total, kind="stable")
         rival = total[order[1]] if len(order) > 1 else 2 * total[order[0]]
-        lang, reference = list(self.references.items())[order[0]]
-        phrases = total[order[0]] / self._bits(reference)
-        written = phrases < FEWEST_PHRASES or sum(map(len, found)) >= SHORTEST_PHRASE * phrases
-        return lang, float(1 - total[order[0]] / rival) if rival else 0.0, bool(written)
+        fewest = phrases[order[0]]
+        written = fewest < FEWEST_PHRASES or sum(map(len, found)) >= SHORTEST_PHRASE * fewest
+        return list(self.references)[order[0]], float(1 - total[order[0]] / rival) if rival else 0.0, bool(written)
 
 
 def train(docs: DataFrame, learn: Column, sample_rows: int = SAMPLE_ROWS, reference_chars: int = REFERENCE_CHARS) -> Identifier:

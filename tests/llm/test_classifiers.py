@@ -82,3 +82,12 @@ def test_a_rare_language_is_learned(spark):
     rows = [(i, text("aa"), "aa") for i in range(3000)] + [(3000 + i, text("bb"), "bb") for i in range(4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert language_id.train(docs, F.lit(True), sample_rows=100).identify(text("bb"))[0] == "bb"
+
+
+def test_phrases_of_long_texts_and_words_with_little_memory():
+    references = [" the then other ", " der die das "]
+    found = ["the", "das", "then", "x" * 150, "other", "the", "dies"] * 9
+    want = [sum(language_id.SuffixAutomaton(r).phrases(w) for w in found) for r in references]
+    counts = language_id.PhraseCounts(references, limit=4)
+    assert [counts.total(found).tolist() for _ in range(2)] == [want, want] and len(counts) <= 4
+    assert counts.total([]).tolist() == [0, 0]
