@@ -8,6 +8,7 @@ in the checkpoint folder, so a restarted job resumes where it stopped.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -162,7 +163,9 @@ def closed_quarters(spark: SparkSession, output: str) -> DataFrame:
     schema = "quarter_start timestamp, Ano string, Trimestre string, row_count bigint, total double"
     try:
         return spark.read.schema(schema).parquet(output).select(schemas.C_YEAR, schemas.C_QUARTER, "quarter_start", "row_count", "total")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema).select(schemas.C_YEAR, schemas.C_QUARTER, "quarter_start", "row_count", "total")
 
 
