@@ -10,6 +10,10 @@ formed:
   part of the matrix is indexed.
 * A shared n-gram's places and the sets' sizes bound the overlap; pairs below
   the needed count are discarded before any product is taken.
+* Each set has a bitmap in which every n-gram flips one bit. Two sets differ
+  in at least as many n-grams as their bitmaps do in bits, which bounds the
+  overlap once more. Texts made from one source that just miss the threshold
+  are told apart by this inside the join, so no pair of them is formed.
 
 To find groups, not every pair is needed. First each set meets those 1, 2, 4,
 ... places before it among the sets that share an n-gram, which joins nearly
@@ -39,6 +43,7 @@ ORDER_SHARE = 8  # one text in so many tells which n-grams are frequent
 FREQUENT = 3  # texts among those that hold a frequent n-gram
 BROADCAST_KEYS = 1_000_000  # most keys sent to every task; more are joined by a shuffle
 BLOCK_PAIRS = 4096
+BITMAP_LONGS = 8
 
 
 def _shingles(text: bytes) -> np.ndarray:
@@ -55,6 +60,12 @@ def _slot(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(40)).astype(np.int64)
 
 
+def _bitmap(grams: np.ndarray) -> np.ndarray:
+    """A bit for each part of all n-grams: whether the set holds an odd number of it."""
+    odd = np.bincount((grams & np.uint64(64 * BITMAP_LONGS - 1)).astype(np.int64), minlength=64 * BITMAP_LONGS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _frequent(texts: DataFrame) -> np.ndarray:
     """A mark for every n-gram that several of every ``ORDER_SHARE``-th text hold.
 
@@ -77,27 +88,29 @@ def _frequent(texts: DataFrame) -> np.ndarray:
 
 
 def _describe(every: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """The name and size of each text's set, with the indexed part of its n-grams.
+    """The name and size of each text's set, with the indexed part of its n-grams
+    and its bitmap.
 
-    A task gives the indexed part of equal sets once.
+    A task gives the indexed part and the bitmap of equal sets once.
     """
 
     def rows(batches):
         seen = set()
         for batch in portions(batches):
-            ids, sizes, grams, places = [], [], [np.zeros(0, np.uint64)], [0]
+            ids, sizes, grams, places, bitmaps = [], [], [np.zeros(0, np.uint64)], [0], []
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
                 found = _shingles(text)
-                ids.append(_set_id(found)), sizes.append(len(found)), places.append(0)
+                ids.append(_set_id(found)), sizes.append(len(found)), places.append(0), bitmaps.append(None)
                 if doc_id is not None and len(found) and ids[-1] not in seen:
                     seen.add(ids[-1])
                     last = frequent[_slot(found)]
                     grams.append(np.concatenate([found[~last], found[last]])[: len(found) - -(-PERCENT * len(found) // 100) + 1])
-                    places[-1] = len(grams[-1])
+                    places[-1], bitmaps[-1] = len(grams[-1]), _bitmap(found)
             index = pa.ListArray.from_arrays(pa.array(np.cumsum(places), pa.int32()), pa.array(np.concatenate(grams).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()), index], names=["doc_id", "set_id", "n", "grams"])
+            columns = [batch.column(0), pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()), index, pa.array(bitmaps, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "set_id", "n", "grams", "bitmap"])
 
-    return every.mapInArrow(rows, "doc_id long, set_id long, n int, grams array<long>")
+    return every.mapInArrow(rows, "doc_id long, set_id long, n int, grams array<long>, bitmap array<long>")
 
 
 def _can_match(a: str, b: str) -> Column:
@@ -107,6 +120,13 @@ def _can_match(a: str, b: str) -> Column:
     return most * (100 + PERCENT) >= (n + m) * PERCENT
 
 
+def _bitmaps_allow(a: str, b: str) -> Column:
+    """Whether sets whose bitmaps differ in so many bits can overlap enough."""
+    bits = [F.bit_count(F.col(f"{a}.bitmap")[i].bitwiseXOR(F.col(f"{b}.bitmap")[i])) for i in range(BITMAP_LONGS)]
+    sizes = F.col(f"{a}.n") + F.col(f"{b}.n")
+    return (sizes - sum(bits[1:], bits[0])) * (100 + PERCENT) >= 2 * PERCENT * sizes
+
+
 def checked(keys: DataFrame) -> DataFrame:
     """Rows by key, marked for broadcast when few enough."""
     return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
@@ -192,10 +212,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     named = shared.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     mixed = named.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("gram")
-    named = store(named.join(mixed, "gram", "left_semi"), "mixed")
+    bitmaps = described.where("bitmap is not null").groupBy("set_id").agg(F.first("bitmap").alias("bitmap"))
+    named = store(named.join(mixed, "gram", "left_semi").join(bitmaps, "set_id"), "mixed")
     x, y = named.alias("x"), named.alias("y")
     apart = (F.col("x.gram") == F.col("y.gram")) & (F.col("x.component") != F.col("y.component")) & (F.col("x.set_id") < F.col("y.set_id"))
-    rest = x.join(y, apart & _can_match("x", "y")).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
+    rest = x.join(y, apart & _can_match("x", "y") & _bitmaps_allow("x", "y")).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
     tested = near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     rest = store(rest.join(tested, ["a", "b"], "left_anti"), "rest")
     edges = _links(rest, described, texts).unionByName(groups.select(F.col("set_id").alias("src"), F.col("component").alias("dst")))

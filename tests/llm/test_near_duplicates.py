@@ -1,6 +1,6 @@
 import numpy as np
 
-from strata.llm.near_duplicates import near_duplicate_groups
+from strata.llm.near_duplicates import _bitmap, _bitmaps_allow, near_duplicate_groups
 
 
 def brute(rows):
@@ -40,3 +40,33 @@ def test_repeated_ids_null_ids_and_no_rows(spark):
     df = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "a b c"), (2, "A B C")], "doc_id long, text string")
     assert sorted(map(str, map(tuple, near_duplicate_groups(df).collect()))) == ["(1, 1, 1)", "(1, 1, 1)", "(2, 1, 1)", "(None, 1, None)"]
     assert near_duplicate_groups(df.limit(0)).collect() == []
+
+
+def test_copies_of_one_text_around_the_threshold(spark):
+    rng = np.random.default_rng(5)
+    base, rows = [f"w{i}" for i in range(150)], []
+    for changes in rng.integers(1, 9, 250):  # made-up copies; most pairs just miss the threshold
+        copy = list(base)
+        for at in rng.integers(0, len(copy), changes):
+            copy[at] = f"v{rng.integers(1 << 40)}"
+        rows.append((len(rows), " ".join(copy)))
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, near_duplicate_groups(df).collect())) == brute(rows)
+
+
+def test_bitmaps_keep_every_link_and_drop_most_other_pairs(spark):
+    rng = np.random.default_rng(6)
+    pairs, similar = [], []
+    for size in (1, 2, 5, 40, 150, 1000, 20000):
+        for share in np.linspace(0.5, 1, 41):
+            a = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+            b = np.concatenate([a[: round(share * size)], rng.integers(0, 1 << 63, rng.integers(0, size // 4 + 1), dtype=np.uint64)])
+            if len(b):
+                both = len(np.intersect1d(a, b))
+                similar.append(100 * both >= 75 * (len(a) + len(b) - both))
+                pairs.append((len(pairs), (len(a), _bitmap(a).tolist()), (len(b), _bitmap(b).tolist())))
+    df = spark.createDataFrame(pairs, "i int, x struct<n: int, bitmap: array<long>>, y struct<n: int, bitmap: array<long>>")
+    allowed = [r[0] for r in df.orderBy("i").select(_bitmaps_allow("x", "y")).collect()]
+    assert all(ok for ok, link in zip(allowed, similar) if link)
+    short = [ok for ok, link, (_, x, _) in zip(allowed, similar, pairs) if not link and x[0] in (40, 150)]
+    assert len(short) > 20 and sum(short) < len(short) / 4
