@@ -49,6 +49,7 @@ def save_table(df: DataFrame, schema: str, table: str, mode: str = "overwrite")
     folders = f"{table_location(spark, schema, table)}-"
     location = settings.own_folders.add(f"{folders}{uuid.uuid4().hex}")
     df.write.parquet(location)
+    settings.refuse_unshared_folder(spark, location)
     columns = lambda frame: [(f.name, f.dataType) for f in frame.schema]
     if spark.catalog.tableExists(f"{schema}.{table}"):
         if columns(spark.table(name)) == columns(df):

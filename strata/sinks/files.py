@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata import settings
+
 
 def layer_path(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
@@ -23,6 +25,7 @@ def write_layer(
     path = layer_path(root, layer, name)
     out = df.repartition(files) if files else df
     out.write.mode(mode).parquet(path)
+    settings.refuse_unshared_folder(df.sparkSession, path)
     return path
 
 
@@ -36,4 +39,5 @@ def write_json_map(df: DataFrame, path: str, key: str = "CNPJ", value: str = "No
     if files:
         out = out.repartition(files)
     out.write.mode("overwrite").option("encoding", "UTF-8").text(path)
+    settings.refuse_unshared_folder(df.sparkSession, path)
     return path

@@ -88,13 +88,21 @@ def test_checkpoint_folder_falls_back_to_storage_and_materializes_once(spark):
     assert not os.path.exists(path.replace("file:", ""))
 
 
-def test_local_folders_are_refused_on_a_cluster():
+def test_local_folders_are_refused_on_a_cluster(spark, tmp_path):
+    from types import SimpleNamespace
+
     from strata import settings
 
-    settings.refuse_local_folder("file:/data/warehouse", "local[4]")
-    settings.refuse_local_folder("hdfs://store/warehouse", "yarn")
+    conf = {"spark.sql.warehouse.dir": "file:/mnt/shared/warehouse/"}
+    cluster = SimpleNamespace(conf=SimpleNamespace(get=lambda key, *default: conf.get(key, *default)), sparkContext=SimpleNamespace(master="yarn"))
+    assert settings.storage_root(cluster) == "file:/mnt/shared/warehouse"  # mounted on every machine
+    spark.range(0).write.parquet(f"{tmp_path}/shared")
+    settings.refuse_unshared_folder(spark, f"{tmp_path}/shared")
+    # What the driver sees if every task wrote to its own machine's disk.
+    (tmp_path / "local").mkdir()
+    (tmp_path / "local" / "_SUCCESS").touch()
     with pytest.raises(ValueError, match="strata.storage.root"):
-        settings.refuse_local_folder("file:/data/warehouse", "yarn")
+        settings.refuse_unshared_folder(spark, f"{tmp_path}/local")
 
 
 def test_common_keys_are_distinct(spark):
