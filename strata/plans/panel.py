@@ -20,6 +20,7 @@ PARTS = {
     "outras": "Quantidade_de_reclamacoes_reguladas_outras",
     "nao_reguladas": "Quantidade_de_reclamacoes_nao_reguladas",
 }
+TASKS_PER_PART = 16
 QUARTER = ("CNPJ", schemas.C_YEAR, schemas.C_QUARTER)
 
 
@@ -38,7 +39,9 @@ def complaint_panel(raw: DataFrame) -> DataFrame:
     aggregate too, so an institution with many rows burdens no single task.
     """
     known = single_rows(raw.withColumn("CNPJ", pad_key(schemas.C_ID))).where(F.col("CNPJ").isNotNull() & F.col(schemas.C_QUARTER).isNotNull())
-    rows = known.distinct().select(*QUARTER, schemas.C_SOURCE, schemas.C_LANDED, *[_whole(c).alias(n) for n, c in PARTS.items()], _whole(schemas.C_TOTAL).alias("total"))
+    # Each part of the input is dealt out to many tasks, so that none holds more distinct rows as the input grows.
+    tasks = TASKS_PER_PART * max(1, raw.rdd.getNumPartitions())
+    rows = known.repartition(tasks, *[F.col(f"`{c}`") for c in known.columns]).distinct().select(*QUARTER, schemas.C_SOURCE, schemas.C_LANDED, *[_whole(c).alias(n) for n, c in PARTS.items()], _whole(schemas.C_TOTAL).alias("total"))
     values = [*PARTS, "total"]
     missing = sum((F.col(v).isNull().cast("int") for v in values), F.lit(0))
     parts = sum((F.coalesce(v, F.lit(0)) for v in PARTS), F.lit(0))

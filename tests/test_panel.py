@@ -69,3 +69,13 @@ def test_scorecard_ranks_once_per_bank(spark):
         ("1", "S1", "A", 5.0, 2.0, 3.5, 3, 3, 1, 3), ("2", "S1", "B", None, 1.00000001, 3.5, 1, 3, 1, 3), ("3", "S1", "C", None, 1.0, None, 1, 3, None, 3),
         ("4", "S1", "D", None, None, 1.0, None, 3, 3, 3), ("5", "-", "E", None, None, None, None, 0, None, 0),
     ]
+
+
+def test_panel_holds_no_rows_of_a_whole_input_part(spark):
+    rows = [("a.csv", ONE, str(i), "ALFA", None, "9", "1º") for i in range(40)] * 2
+    raw = complaints(spark, rows).repartition(3)
+    got = panel.complaint_panel(raw)
+    assert {(r.file_count, r.row_count, r.total) for r in got.collect()} == {(1, 1, 9)}
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    distinct = plan[plan.rindex("Aggregate ["):].splitlines()[1]
+    assert "RepartitionByExpression" in distinct and distinct.rstrip().endswith(f", {3 * panel.TASKS_PER_PART}")
