@@ -64,6 +64,6 @@ def test_names_are_dealt_out_before_their_keys_are_made(spark):
     employers = spark.createDataFrame([("Banco Alfa",), ("Alfaa",), ("Outro",)], "employer_name string")
     banks = spark.createDataFrame([("1", "BANCO ALFA S.A.", "S1"), ("2", "BETA", "S1")], "CNPJ string, Nome string, Segmento string")
     got = fuzzy_match(employers, banks)
-    assert sorted(tuple(r) for r in got.collect()) == [("Alfaa", "ALFA", "1", 80), ("Banco Alfa", "ALFA", "1", 100)]
+    assert sorted(tuple(r) for r in got.collect()) == [("Alfaa", "BANCO ALFA S.A.", "1", 80), ("Banco Alfa", "BANCO ALFA S.A.", "1", 100)]
     # A number given is kept, where sizes alone would put all names into one task.
     assert got._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") >= 2
