@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.text import utf8
+from strata.llm.text import free_memory, utf8
 
 HALF = 48  # words by which passages advance; a passage has twice as many
 BLOCKS = 32
@@ -133,6 +133,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         index = Index([(r["item_id"], r["text"].encode()) for r in sorted(own)])
 
         def leaks(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+            free_memory()
             for batch in batches:
                 kept = []
                 for doc_id, data in zip(*(c.to_pylist() for c in batch.columns)):

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.labelled import sample
-from strata.llm.text import LONG_WORD, remainder
+from strata.llm.text import LONG_WORD, free_memory, remainder
 
 SAMPLE_ROWS = 8000  # labelled texts read for the references
 REFERENCE_CHARS = 40_000  # longest reference of a language
@@ -121,6 +121,7 @@ class Identifier:
         if not self.references:
             return UNKNOWN, 0.0, True
         if self._counts is None:  # automata are built once per worker
+            free_memory()
             self._counts = PhraseCounts(list(self.references.values()))
         phrases = self._counts.total(found)
         total = phrases * self.bits

@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata import settings
-from strata.llm.text import hash_words, portions, shingles, utf8, words
+from strata.llm.text import free_memory, hash_words, portions, shingles, utf8, words
 from strata.operators.graph import connected_components
 
 PERCENT = 75
@@ -95,6 +95,7 @@ def _describe(every: DataFrame, frequent: np.ndarray) -> DataFrame:
     """
 
     def rows(batches):
+        free_memory()
         seen = set()
         for batch in portions(batches):
             ids, sizes, grams, places, bitmaps = [], [], [np.zeros(0, np.uint64)], [0], []

@@ -11,7 +11,6 @@ credits, to a second pass that packs the remainders of many tasks together.
 
 from __future__ import annotations
 
-import functools
 import os
 import re
 import struct
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from strata import settings
-from strata.llm.text import Memo
+from strata.llm.text import Memo, shared
 
 SEQUENCE_TOKENS = 4096
 TURN_TOKENS = 1024  # most that a source places before credits are compared again
@@ -80,12 +79,6 @@ class Encoder:
         return b"".join(map(self.known.__getitem__, text.replace("\n", " ").split(" ")))
 
 
-@functools.cache
-def _encoder(tokenizer_file: str) -> Encoder:
-    """One encoder per worker process, so that its tasks share the known pieces."""
-    return Encoder(tokenizer_file)
-
-
 class Packer:
     """Fills sequences from the queues of all sources."""
 
@@ -161,7 +154,8 @@ def pack(
     """
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = _encoder(tokenizer_file), end_id.to_bytes(4, "little")
+        # One encoder per worker process, so that its tasks share the known pieces.
+        encoder, end = shared(Encoder, tokenizer_file), end_id.to_bytes(4, "little")
         packer = Packer(TaskContext.get().partitionId() << 32, length, mixture)
         for batch in batches:
             for doc_id, source, text in zip(*batch.columns):

@@ -7,7 +7,9 @@ word rule all word-based operators here follow.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import gc
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +23,30 @@ LONG_WORD = 100
 PORTION_ROWS = 500
 
 
+_shared: dict = {}
+
+
+def shared(make: Callable, *args):
+    """``make(*args)``, made once and kept for all tasks of this worker process
+    until another operator frees it."""
+    if (make, args) not in _shared:
+        _shared[make, args] = make(*args)
+    return _shared[make, args]
+
+
+def free_memory() -> None:
+    """Free what the tasks of other operators left in this worker process.
+
+    Spark reuses its Python workers, so the memory of one operator would else
+    add to that of those before it.
+    """
+    _shared.clear()
+    gc.collect()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries keep freed memory and have this
+    if trim:
+        trim(0)
+
+
 def portions(batches: Iterable[pa.RecordBatch], rows: int = PORTION_ROWS) -> Iterator[pa.RecordBatch]:
     """The batches in smaller ones, so that little is unpacked at a time."""
     for batch in batches:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.labelled import bias_shift, fit_logistic, sample_labelled
-from strata.llm.text import Memo, remainder
+from strata.llm.text import Memo, free_memory, remainder
 
 SIZES = range(3, 8)
 BUCKETS = 1 << 20
@@ -71,6 +71,7 @@ class Classifier:
     def features(self, text: str | None) -> np.ndarray:
         """Positions of the chosen n-grams that a whole text holds."""
         if self._memo is None:
+            free_memory()
             self._memo = self._positions()
         found = set().union(*map(self._memo.__getitem__, set((text or "").lower().split())))
         return np.sort(np.fromiter(found, np.int64, len(found)))

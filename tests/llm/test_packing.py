@@ -1,4 +1,5 @@
 import os
+import weakref
 import zlib
 from collections import defaultdict
 
@@ -7,6 +8,9 @@ import pytest
 from tokenizers import Tokenizer
 
 from strata.llm import packing
+from strata.llm.language_id import Identifier
+from strata.llm.text import shared
+from strata.llm.toxicity import Classifier
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -57,3 +61,11 @@ def test_ids_stay_exact_beside_null_ids_and_repeated_rows(spark):
     df = spark.createDataFrame(rows, "doc_id long, source string, text string, sequence_id string").coalesce(1)
     got = packing.pack(df, FILE).collect()
     assert sorted((str(r.doc_id), r.doc_tokens) for r in got) == [(str(large), 3), ("7", 2), ("7", 2), ("None", 2)]
+
+
+@pytest.mark.parametrize("score", [Identifier({"en": " the "}).identify, Classifier(np.zeros(0, np.int64), np.zeros(0), 0.0).score])
+def test_other_operators_free_the_encoder(score):
+    encoder = weakref.ref(shared(packing.Encoder, FILE))
+    assert shared(packing.Encoder, FILE) is encoder()
+    score("the")
+    assert encoder() is None
