@@ -1,18 +1,21 @@
 """Maximum-entropy language model over hashed context features.
 
-The probability of a word is factored into the probability of its class in
-its context and its share of the class:
+The words are the leaves of a tree, and a word's probability is that of the
+way to it, each step of which depends on the context:
 
-    P(word | context) = P(class | context) * (c(word) + 1) / (N(class) + V(class) + 1)
+    P(word | context) = P(class | context) * P(way 1 | class, context) * P(way 2 | way 1, ...) * ...
 
 Words are classed by their last two bytes: the most frequent endings have a
-class each, the others share some. The class factor is a softmax over
-hashed features of the context: the word before, the two words before, and
-the word before the last one (a skip). Its weights are trained by gradient
-steps that run in parallel on all stored chunks of the corpus and are
-averaged after each round. The second factor is the closed-form optimum of a
-softmax with one weight per word, from counts over the whole corpus; the
-added 1 is left to words never seen.
+class each, the others share some. Below a class, frequent words have a way
+of their own; the others are dealt by their hashes to ways that lead on, down
+to a quarter of a million leaves. Words that still share a leaf are told apart by
+their counts, as are, in each class, known words from those never seen.
+
+Every step is a softmax over hashed features of the node and the context: the
+word before, the two words before, and the word before the last one (a skip).
+The counts below each way are the prior, which is the closed-form optimum
+without a context. The weights are trained by gradient steps that run in
+parallel on all stored chunks of the corpus and are averaged after each round.
 
 A corpus of any size passes through three shapes of bounded size: *chunks*
 (texts as arrays of chunk-local word numbers, written once to the shared
@@ -40,9 +43,11 @@ from strata.llm.text import hash_words, mix, remainder, utf8, words
 
 CHUNK_WORDS = 5_000_000
 CLASSES, OWN_ENDINGS = 32, 24
-BUCKETS = 1 << 14  # rows of the weight table; the last one is the bias
+SHARED = (16, 16, 32)  # ways on from a node that several words share, by level below the classes
+FREQUENT = 1 << 16  # words among which those with a way of their own are chosen
+BUCKETS = 1 << 16  # rows of the weight table; the last one is the same for all contexts
 END = b"\n"  # closes every text; no word can hold it
-BATCH, ROUNDS, RATE = 8192, 2, 0.5
+BATCH, ROUNDS, RATE = 4096, 2, 0.5
 
 CHUNK_SCHEMA = (
     "chunk long, doc_ids array<long>, held array<boolean>, lengths array<int>, words binary, keys binary, endings binary, counts binary"
@@ -127,60 +132,142 @@ def _vocabulary(chunks: DataFrame) -> DataFrame:
     return chunks.select("chunk", "keys", "endings", "counts").mapInArrow(rows, "chunk long, key long, ending int, n long")
 
 
+# Nodes are numbered level by level: the root, the classes, then the nodes below each shared way.
+LEVEL_NODES = [1, *(CLASSES * math.prod(SHARED[:k]) for k in range(len(SHARED)))]
+FIRST_NODES = [sum(LEVEL_NODES[:k]) for k in range(len(LEVEL_NODES))]
+
+
 @dataclass
 class Model:
     """What scoring needs besides word counts; its size does not depend on the corpus."""
 
     class_of: np.ndarray  # by ending
-    class_words: np.ndarray  # N(class)
-    class_types: np.ndarray  # V(class)
+    own_words: np.ndarray  # hashes of the words that have a way of their own, ascending
+    own_ways: np.ndarray  # level and way of each
+    mass: np.ndarray  # nodes x ways: counts of the known words below, each with 1 added
+    prior: np.ndarray  # nodes x ways: log shares of the mass
     weights: np.ndarray  # BUCKETS x CLASSES
 
+    def paths(self, keys: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Nodes (-1 below a word's leaf) and ways taken, each levels x words."""
+        nodes, ways = np.full((len(LEVEL_NODES), len(keys)), -1, np.int32), np.zeros((len(LEVEL_NODES), len(keys)), np.uint8)
+        nodes[0], ways[0] = 0, self.class_of[endings]
+        found = np.searchsorted(self.own_words, keys)
+        own = np.append(self.own_words, np.uint64(0))[found] == keys
+        own &= found < len(self.own_words)
+        last = np.full(len(keys), len(SHARED))
+        last[own] = self.own_ways[found[own], 0]
+        at, rest = ways[0].astype(np.int64), mix(keys)
+        for level, shared in enumerate(SHARED, 1):
+            nodes[level] = np.where(level <= last, FIRST_NODES[level] + at, -1)
+            ways[level] = CLASSES - shared + (rest % np.uint64(shared)).astype(np.uint8)
+            at = at * shared + (rest % np.uint64(shared)).astype(np.int64)
+            rest //= np.uint64(shared)
+        ways[last[own], np.flatnonzero(own)] = self.own_ways[found[own], 1]
+        return nodes, ways
+
+    def leaves(self, keys: np.ndarray, endings: np.ndarray) -> np.ndarray:
+        """Each word's last node and way as one number."""
+        nodes, ways = self.paths(keys, endings)
+        last, word = (nodes >= 0).sum(axis=0) - 1, np.arange(len(keys))
+        return nodes[last, word].astype(np.int64) * CLASSES + ways[last, word]
+
+    def word_scores(self, numbers: np.ndarray, keys: np.ndarray, endings: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Log10 probability of each of consecutive words, given those before it."""
+        nodes, ways = self.paths(keys, endings)
+        nodes[1:, counts == 0] = -1  # a word never seen is any such word of its class
+        of_class, of_leaf = self.mass[0, ways[0]], np.maximum(self.mass.ravel()[self.leaves(keys, endings)], 1)
+        scores = np.log10(np.where(counts > 0, of_class * (counts + 1) / of_leaf, 1) / (of_class + 1))[numbers]
+        for positions, node, way, features in _steps(numbers, keys, nodes, ways):
+            p = _softmax(self.weights, features, self.prior.take(node, axis=0))
+            steps = np.log10(np.maximum(p[np.arange(len(p)), way], 1e-30))
+            scores[positions[0] : positions[0] + BATCH] += np.bincount(positions - positions[0], steps)
+        return scores
+
 
 def _start(counts: DataFrame) -> Model:
-    """Classes from the mass of each ending; only the bias is set."""
-    found = counts.groupBy("ending").agg(F.sum("c").alias("n"), F.count(F.lit(1)).alias("v")).toPandas()  # at most 65,536 rows
+    """The tree of words with the mass below each way; no weight is set."""
+    found = counts.groupBy("ending").agg(F.sum("c").alias("n")).toPandas()  # at most 65,536 rows
     class_of = OWN_ENDINGS + np.arange(1 << 16) * 40503 % 65536 % (CLASSES - OWN_ENDINGS)
     top = found.sort_values(["n", "ending"], ascending=[False, True])["ending"].to_numpy()[:OWN_ENDINGS]
     class_of[top] = np.arange(len(top))
-    sums = [np.bincount(class_of[found["ending"]], found[x], CLASSES) for x in ("n", "v")]
-    weights = np.zeros((BUCKETS, CLASSES), np.float32)
-    weights[-1] = np.log((sums[0] + 1) / (sums[0] + 1).sum())
-    return Model(class_of, *sums, weights)
-
-
-def _features(keys: np.ndarray, end: int) -> list[np.ndarray]:
-    """Weight rows of every position from the third on: the word before, the
-    two words before, and the skip. A text's first words follow the end of
+    frequent = counts.orderBy(F.desc("c"), "key").limit(FREQUENT).toPandas()
+    keys, endings = frequent["key"].to_numpy(np.int64).view(np.uint64), frequent["ending"].to_numpy(np.int64)
+    model = Model(class_of, np.zeros(0, np.uint64), np.zeros((0, 2), np.int64), *[np.zeros(0)] * 2, np.zeros((BUCKETS, CLASSES), np.float32))
+    nodes, _ = model.paths(keys, endings)
+    own_ways = np.zeros((len(keys), 2), np.int64)
+    for level, shared in enumerate(SHARED, 1):
+        left = np.flatnonzero(own_ways[:, 0] == 0)
+        place = pd.Series(nodes[level, left]).groupby(nodes[level, left]).cumcount().to_numpy()  # the most frequent come first
+        chosen = place < CLASSES - shared
+        own_ways[left[chosen]] = np.column_stack([np.full(chosen.sum(), level), place[chosen]])
+    own = np.flatnonzero(own_ways[:, 0])
+    own = own[np.argsort(keys[own])]
+    model.own_words, model.own_ways = keys[own], own_ways[own]
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mass = np.zeros(sum(LEVEL_NODES) * CLASSES)
+        for batch in batches:
+            keys, endings, c = (x.to_numpy() for x in batch.columns)
+            np.add.at(mass, model.leaves(keys.view(np.uint64), endings), c + 1.0)
+        leaves = np.flatnonzero(mass)
+        yield pa.RecordBatch.from_arrays([pa.array(leaves), pa.array(mass[leaves])], names=["leaf", "mass"])
+
+    leaves = counts.select("key", "ending", "c").mapInArrow(weigh, "leaf long, mass double").groupBy("leaf").agg(F.sum("mass").alias("mass"))
+    leaves = leaves.toPandas()  # at most one row per way of the tree
+    mass = np.zeros(sum(LEVEL_NODES) * CLASSES)
+    mass[leaves["leaf"].to_numpy(np.int64)] = leaves["mass"]
+    mass = mass.reshape(-1, CLASSES)
+    for level in range(len(SHARED), 0, -1):
+        at, above, shared = FIRST_NODES[level], FIRST_NODES[level - 1], SHARED[level - 2] if level > 1 else CLASSES
+        below = mass[at : at + LEVEL_NODES[level]].sum(axis=1)
+        mass[above : above + LEVEL_NODES[level - 1], CLASSES - shared :] = below.reshape(-1, shared)
+    share = np.maximum(mass, 1e-9)
+    share[0] = mass[0] + 1  # each class has room for words never seen
+    model.mass, model.prior = mass, np.log(share / share.sum(axis=1)[:, None]).astype(np.float32)
+    return model
+
+
+def _contexts(keys: np.ndarray, end: int) -> list[np.ndarray]:
+    """Hashed contexts of every position from the third on: the word before,
+    the two words before, and the skip. A text's first words follow the end of
     another text, which hides what lies before it."""
     one = keys[1:-1]
     two = np.where(one == end, np.uint64(0), keys[:-2])
-    rows = lambda h: (mix(h) % np.uint64(BUCKETS - 1)).astype(np.uint16)
-    return [rows(one), rows(one * np.uint64(31) + two), rows(two + np.uint64(1))]
+    return [one, one * np.uint64(31) + two, two + np.uint64(1)]
 
 
-def _batches(numbers: np.ndarray, keys: np.ndarray) -> Iterator[tuple[slice, list[np.ndarray]]]:
-    """Features of consecutive positions of a chunk."""
+def _steps(numbers: np.ndarray, keys: np.ndarray, nodes: np.ndarray, ways: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The steps down the tree to consecutive words of a chunk, in batches:
+    positions, nodes, ways taken and features."""
     end = hash_words([END])
     for at in range(0, len(numbers), BATCH):
         before = keys[numbers[max(at - 2, 0) : at]] if at else np.repeat(end, 2)
-        yield slice(at, at + BATCH), _features(np.concatenate([before, keys[numbers[at : at + BATCH]]]), end[0])
+        part = numbers[at : at + BATCH]
+        contexts = _contexts(np.concatenate([before, keys[part]]), end[0])
+        taken = nodes[:, part]
+        level, position = np.nonzero(taken >= 0)
+        node = taken[level, position]
+        salt = node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        features = [(mix(c[position] + salt) % np.uint64(BUCKETS - 1)).astype(np.uint16) for c in contexts]
+        yield at + position, node, ways[level, part[position]], features
 
 
-def _softmax(weights: np.ndarray, features: list[np.ndarray]) -> np.ndarray:
+def _softmax(weights: np.ndarray, features: list[np.ndarray], prior: np.ndarray | float = 0.0) -> np.ndarray:
     logits = weights.take(features[0], axis=0)
     for f in features[1:]:
         logits += weights.take(f, axis=0)
     logits += weights[-1]
+    logits += prior
     np.exp(np.minimum(logits, 60, out=logits), out=logits)
     logits /= (logits @ np.ones(CLASSES, np.float32))[:, None]
     return logits
 
 
-def _learn(weights: np.ndarray, steps: np.ndarray, seen: np.ndarray, features: list[np.ndarray], classes: np.ndarray) -> None:
+def _learn(weights: np.ndarray, steps: np.ndarray, seen: np.ndarray, features: list[np.ndarray], prior: np.ndarray, ways: np.ndarray) -> None:
     """One gradient step, scaled per row of weights by its past gradients."""
-    gradient = _softmax(weights, features)
-    gradient[np.arange(len(gradient)), classes] -= 1
+    gradient = _softmax(weights, features, prior)
+    gradient[np.arange(len(gradient)), ways] -= 1
     for f in features:
         order = np.argsort(f, kind="stable")
         ranked = f[order]
@@ -199,41 +286,40 @@ def _train(chunks: DataFrame, model: Model) -> None:
     A row's new weights are the mean over all tasks, weighted by how often
     each has seen the row.
     """
-    spread = ["weighted binary", "seen binary"]
+    schema = "weights binary, seen binary"
 
-    def sums(pairs) -> Iterator[pa.RecordBatch]:
-        weighted = seen = None
-        for w, s in pairs:
-            weighted, seen = (w, s) if seen is None else (weighted + w, seen + s)
+    def mean(tables) -> Iterator[pa.RecordBatch]:
+        total = seen = None
+        for w, s in tables:
+            w = w * s[:, None]
+            total, seen = (w, s) if seen is None else (total + w, seen + s)
         if seen is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (weighted, seen)], names=["weighted", "seen"])
+            packed = (total / np.maximum(seen, 1)[:, None]).astype(np.float16), seen
+            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in packed], names=["weights", "seen"])
 
     def read(batches):
         for batch in batches:
             for w, s in zip(*(c.to_pylist() for c in batch.columns)):
-                yield np.frombuffer(w, np.float32).reshape(BUCKETS, CLASSES), np.frombuffer(s, np.float32)
+                yield np.frombuffer(w, np.float16).reshape(BUCKETS, CLASSES).astype(np.float32), np.frombuffer(s, np.float32)
 
     def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, steps, seen = model.weights.copy(), np.zeros(BUCKETS, np.float32), np.zeros(BUCKETS, np.float32)
         for batch in batches:
             for held, lengths, numbers, keys, endings in zip(*(c.to_pylist() for c in batch.columns)):
                 numbers = _unsqueeze(numbers)[np.repeat(~np.array(held), lengths)]
-                classes = model.class_of[np.frombuffer(endings, np.uint16)]
-                for part_of, features in _batches(numbers, np.frombuffer(keys, np.uint64)):
-                    _learn(weights, steps, seen, features, classes[numbers[part_of]])
+                keys = np.frombuffer(keys, np.uint64)
+                for _, nodes, ways, features in _steps(numbers, keys, *model.paths(keys, np.frombuffer(endings, np.uint16))):
+                    _learn(weights, steps, seen, features, model.prior.take(nodes, axis=0), ways)
         if seen.any():
-            yield from sums([(weights * seen[:, None], seen)])
+            yield from mean([(weights, seen)])
 
     for k in range(ROUNDS):
         part = chunks.where(F.pmod(F.xxhash64("chunk"), F.lit(ROUNDS)) == k).select("held", "lengths", "words", "keys", "endings")
-        merged = part.mapInArrow(local, ", ".join(spread))
-        tasks = max(1, math.isqrt(part.rdd.getNumPartitions()))
-        merged = merged.repartition(tasks).mapInArrow(lambda batches: sums(read(batches)), ", ".join(spread))
-        total = next(sums(read([merged.toArrow()])), None)  # one bounded table per merging task
-        if total is not None:
-            (weighted, seen), = read([total])
-            touched = seen > 0
-            model.weights[touched] = weighted[touched] / seen[touched, None]
+        merged = part.mapInArrow(local, schema)
+        for tasks in (max(1, math.isqrt(part.rdd.getNumPartitions())), 1):
+            merged = merged.repartition(tasks).mapInArrow(lambda batches: mean(read(batches)), schema)
+        for weights, seen in read([merged.toArrow()]):  # one table at most, whatever the corpus
+            model.weights[seen > 0] = weights[seen > 0]
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -258,7 +344,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     )
     model = _start(counts)
     _train(chunks, model)
-    n, v = int(model.class_words.sum()), int(model.class_types.sum())
+    n, v = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
 
     def score(chunk: pd.DataFrame, known: pd.DataFrame) -> pd.DataFrame:
         parts = []
@@ -267,11 +353,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             c = np.zeros(len(keys))
             order = np.argsort(keys)
             c[order[np.searchsorted(keys, known["key"].to_numpy(), sorter=order)]] = known["c"]
-            classes = model.class_of[np.frombuffer(row.endings, np.uint16)]
-            share = np.log10((c + 1) / (model.class_words + model.class_types + 1)[classes])[local]
-            for part, features in _batches(local, keys.view(np.uint64)):
-                p = _softmax(model.weights, features)
-                share[part] += np.log10(np.maximum(p[np.arange(len(p)), classes[local[part]]], 1e-30))
+            share = model.word_scores(local, keys.view(np.uint64), np.frombuffer(row.endings, np.uint16), c)
             starts = np.cumsum(lengths) - lengths
             total = lambda x: np.add.reduceat(x, starts)
             parts.append(pd.DataFrame({

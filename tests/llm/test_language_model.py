@@ -60,3 +60,28 @@ def test_empty_table_and_nothing_to_learn_from(spark):
     assert lm.score_texts(df.limit(0), F.lit(False)).collect() == []
     row, = lm.score_texts(df, F.lit(True)).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, 0.0)
+
+
+def test_context_tells_words_of_one_class_apart(spark):
+    """Made-up phrases: both second words are equally frequent and end alike."""
+    texts = [f"{a} {b}" for a, b in [("new", "york"), ("old", "fork")] for _ in range(2000)]
+    asked = ["new york", "new fork", "old fork", "old york"]
+    rows = [(i, t, i >= len(texts)) for i, t in enumerate(texts + asked)]
+    scored = lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string, held boolean"), F.col("held"))
+    score = {asked[r.doc_id - len(texts)]: r.score for r in scored.where("held_out").collect()}
+    assert score["new york"] > score["new fork"] + 0.3 and score["old fork"] > score["old york"] + 0.3
+
+
+def test_probabilities_of_all_words_sum_to_one(spark):
+    """Over the known words and, in each class, one for those never seen."""
+    words = [f"w{i}".encode() for i in range(3000)] + [lm.END]
+    keys, endings = lm.hash_words(words), np.array([int.from_bytes(w[-2:], "big") for w in words], np.uint16)
+    c = np.arange(len(words)) % 50 + 1
+    rows = list(zip(keys.view(np.int64).tolist(), c.tolist(), endings.tolist()))
+    model = lm._start(spark.createDataFrame(rows, "key long, c long, ending int"))
+    model.weights[:-1] = RNG.normal(size=(lm.BUCKETS - 1, lm.CLASSES))
+    unseen = [np.flatnonzero(model.class_of == k)[0] for k in range(lm.CLASSES)]
+    keys = np.r_[keys, np.arange(1, lm.CLASSES + 1, dtype=np.uint64)]
+    endings, c = np.r_[endings, unseen].astype(np.uint16), np.r_[c, np.zeros(lm.CLASSES, int)]
+    numbers = np.column_stack([np.full(len(keys), 7), np.full(len(keys), 8), np.arange(len(keys))]).ravel()
+    assert np.isclose((10 ** model.word_scores(numbers, keys, endings, c)[2::3]).sum(), 1, atol=1e-4)
