@@ -44,7 +44,7 @@ from strata.llm.text import hash_words, mix, remainder, utf8, words
 CHUNK_WORDS = 5_000_000
 CLASSES, OWN_ENDINGS = 32, 24
 SHARED = (16, 16, 32)  # ways on from a node that several words share, by level below the classes
-FREQUENT = 1 << 16  # words among which those with a way of their own are chosen
+FREQUENT = 1 << 18  # a word that makes up one of so many can have a way of its own
 BUCKETS = 1 << 16  # rows of the weight table; the last one is the same for all contexts
 END = b"\n"  # closes every text; no word can hold it
 BATCH, ROUNDS, RATE = 4096, 2, 0.5
@@ -191,7 +191,8 @@ def _start(counts: DataFrame) -> Model:
     class_of = OWN_ENDINGS + np.arange(1 << 16) * 40503 % 65536 % (CLASSES - OWN_ENDINGS)
     top = found.sort_values(["n", "ending"], ascending=[False, True])["ending"].to_numpy()[:OWN_ENDINGS]
     class_of[top] = np.arange(len(top))
-    frequent = counts.orderBy(F.desc("c"), "key").limit(FREQUENT).toPandas()
+    frequent = counts.where(F.col("c") * FREQUENT >= int(found["n"].sum())).toPandas()  # at most FREQUENT rows
+    frequent = frequent.sort_values(["c", "key"], ascending=[False, True])
     keys, endings = frequent["key"].to_numpy(np.int64).view(np.uint64), frequent["ending"].to_numpy(np.int64)
     model = Model(class_of, np.zeros(0, np.uint64), np.zeros((0, 2), np.int64), *[np.zeros(0)] * 2, np.zeros((BUCKETS, CLASSES), np.float32))
     nodes, _ = model.paths(keys, endings)
